@@ -21,8 +21,10 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
@@ -52,8 +54,13 @@ def rows_of(df: pd.DataFrame, columns):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(type(v)), v if not isinstance(v, float) else round(v, 6))
-                 for v in row)
+    def one(v):
+        if v is None:
+            return (0, "", 0)
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, "num", round(float(v), 6))
+        return (1, repr(type(v)), v)
+    return tuple(one(v) for v in row)
 
 
 def _same(a, b, rel=1e-9, abs_tol=1e-9):
