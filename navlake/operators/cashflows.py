@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from navlake.session import ship_package
+
 
 def _xirr(days: np.ndarray, amounts: np.ndarray, final_day: float, final_value: float) -> float | None:
     """Annual rate r > -1 with sum(amount (1+r)^(-d/365)) + final (1+r)^(-dT/365) = 0.
@@ -55,6 +58,7 @@ def xirr_rate(days, amounts, final_day, final_value):
     The pandas UDF is created on first use, so importing this module needs
     no active session.
     """
+    ship_package(SparkSession.active())
     if "xirr" not in _UDF:
         _UDF["xirr"] = F.pandas_udf(_xirr_batch, T.DoubleType())
     return _UDF["xirr"](days, amounts, final_day, final_value)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from navlake.session import ship_package
+
 PAIR_STATS = T.StructType([
     T.StructField("group_key", T.StringType()),
     T.StructField("member_a", T.LongType()),
@@ -70,6 +72,7 @@ def pairwise_correlation(obs: DataFrame, min_common: int = 2, block_size: int =
     with fewer than ``min_common`` common observations are dropped; the
     correlation is NULL when either member is constant over them.
     """
+    ship_package(obs.sparkSession)
     sizes = obs.groupBy("group_key").agg(F.count_distinct("member").alias("members"))
     blocks = sizes.select("group_key", F.greatest(F.lit(1), F.ceil(F.col("members") / block_size))
                           .cast("int").alias("nblocks"))

@@ -46,35 +46,57 @@ def resolve_nav(nav: DataFrame, lineage: bool = False) -> DataFrame:
     return best.select(*cols)
 
 
-def merge_loads(nav: DataFrame) -> DataFrame:
-    """Merge history and live loads the way the stored NAV table is kept.
+def load_candidates(nav: DataFrame, load_order: tuple[str, ...] = ("fetched_on",)) -> DataFrame:
+    """The rows a stored NAV table must keep so that later loads merge exactly.
 
-    A scheme's newest history load replaces its earlier history loads, while
-    every live row applies. Per key the kept row then has the latest
-    ``fetched_on``, then history over live, then the larger NAV.
+    Per (scheme_code, nav_date) at most two candidates: the best live row
+    (latest ``fetched_on``, then larger NAV) and the row of the scheme's
+    newest history load, if that load covers the date. Live rows hidden by
+    history are kept, because a newer history load that skips the date
+    lets them through again. ``load_order`` orders history loads (for
+    example ``("fetched_on", "landed_at", "payload_id")``); those columns
+    are carried along.
 
     Computed without joining raw rows to a per-scheme table: per key, the
-    best history candidate and the best live candidate are aggregated first
-    (map-side combined); a key's history candidate comes from the newest
-    history load that touched the key, so it belongs to the scheme's newest
-    load exactly when its ``fetched_on`` equals the scheme's newest history
-    ``fetched_on``, which a window over the already reduced keys supplies.
+    newest history row and the best live row are aggregated first
+    (map-side combined); a key's history row belongs to the scheme's newest
+    load exactly when its load equals the newest load among the scheme's
+    keys, which a window over the already reduced keys supplies.
     """
     usable = usable_nav(nav)
+    order = list(load_order)
+    extra = [c for c in order if c != "fetched_on"]
     is_hist = F.col("kind") == "history"
-    per_key = (usable.groupBy(*KEY).agg(
-        F.max(F.when(is_hist, F.struct("fetched_on", "nav"))).alias("h"),
-        F.max(F.when(~is_hist, F.struct("fetched_on", "nav"))).alias("l"),
-    ))
-    newest_history = F.max(F.col("h.fetched_on")).over(Window.partitionBy("scheme_code"))
-    h = F.when(F.col("h.fetched_on") == newest_history,
-               F.struct(F.col("h.fetched_on").alias("fetched_on"), F.lit(True).alias("is_history"),
-                        F.col("h.nav").alias("nav")))
-    l = F.when(F.col("l").isNotNull(),
-               F.struct(F.col("l.fetched_on").alias("fetched_on"), F.lit(False).alias("is_history"),
-                        F.col("l.nav").alias("nav")))
-    chosen = per_key.select(*KEY, F.greatest(h, l).alias("best")).where(F.col("best").isNotNull())
-    return chosen.select(
-        "scheme_code", "nav_date", F.col("best.nav").alias("nav"),
-        F.when(F.col("best.is_history"), F.lit("history")).otherwise(F.lit("live")).alias("kind"),
-        F.col("best.fetched_on").alias("fetched_on"))
+    load = F.struct(*[F.col(c) for c in order])
+    per_key = usable.groupBy(*KEY).agg(
+        F.max(F.when(is_hist, F.struct(load.alias("load"), F.col("nav"), *[F.col(c) for c in order]))).alias("h"),
+        F.max(F.when(~is_hist, F.struct(F.col("fetched_on"), F.col("nav"), *[F.col(c) for c in extra]))).alias("l"),
+    )
+    per_key = per_key.withColumn("newest", F.max(F.col("h.load")).over(Window.partitionBy("scheme_code")))
+    newest = F.col("newest")
+    cols = ["nav", "kind", *order]
+    h = F.when(F.col("h.load") == newest, F.struct(
+        F.col("h.nav").alias("nav"), F.lit("history").alias("kind"), *[F.col(f"h.{c}").alias(c) for c in order]))
+    l = F.when(F.col("l").isNotNull(), F.struct(
+        F.col("l.nav").alias("nav"), F.lit("live").alias("kind"), *[F.col(f"l.{c}").alias(c) for c in order]))
+    both = per_key.select(*KEY, F.explode(F.array_compact(F.array(h, l))).alias("c"))
+    return both.select(*KEY, *[F.col(f"c.{c}").alias(c) for c in cols])
+
+
+def pick_loaded(candidates: DataFrame) -> DataFrame:
+    """One row per key from merge candidates: latest ``fetched_on``, then history, then larger NAV."""
+    best = candidates.groupBy(*KEY).agg(F.max(F.struct(
+        F.col("fetched_on"), (F.col("kind") == "history").alias("is_history"), F.col("nav"))).alias("b"))
+    return best.select(*KEY, F.col("b.nav").alias("nav"),
+                       F.when(F.col("b.is_history"), F.lit("history")).otherwise(F.lit("live")).alias("kind"),
+                       F.col("b.fetched_on").alias("fetched_on"))
+
+
+def merge_loads(nav: DataFrame) -> DataFrame:
+    """Merge history and live loads the way the stored NAV table is read.
+
+    A scheme's newest history load replaces its earlier history loads,
+    while every live row applies; per key the kept row then has the
+    latest ``fetched_on``, then history over live, then the larger NAV.
+    """
+    return pick_loaded(load_candidates(nav))

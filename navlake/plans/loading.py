@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navlake import schemas
 from navlake.functions.dates import utc_day
 from navlake.operators import payloads as P
-from navlake.operators.resolve import merge_loads
+from navlake.operators.resolve import load_candidates, pick_loaded
 from navlake.session import fresh_folder
 from navlake.sinks.bucketed import BUCKET, merge_buckets, read_bucketed
 from navlake.sources.tables import read_table
@@ -31,23 +34,26 @@ def stage_files(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFr
     return files.join(rejected, "payload_id", "left")
 
 
-def load_payloads(spark: SparkSession, payloads: DataFrame, folder: str,
+def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_id: str | None = None,
                   buckets: int = 64) -> DataFrame:
-    """Normalise one batch of landed payloads into ``folder`` and return its NAV rows.
-
-    Writes, in order: the staged parse, rejects (whole files and single
-    elements, each with a reason), the metadata upsert from accepted
-    history files, and the load status of their schemes. Each write is
-    idempotent: replaying the batch rewrites the same rows.
+    """Normalise one batch of landed payloads into the tables under ``tables``; return its NAV rows.
+
+    Writes, in order: the staged parse (``staging/batch=...``), rejects
+    (whole files and single elements, each with a reason, under
+    ``rejects/batch=...``), the metadata upsert from accepted history
+    files, and the load status of their schemes. Every write is keyed by
+    the batch or merged idempotently, so replaying a batch rewrites the
+    same rows.
     """
-    files = stage_files(spark, payloads, f"{folder}/staging")
+    batch = batch_id or uuid.uuid4().hex[:12]
+    files = stage_files(spark, payloads, f"{tables}/staging/batch={batch}")
     elements = P.with_fetch_day(P.explode_elements(files))
     rejects = P.file_rejects(files).unionByName(P.element_rejects(elements))
-    rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{tables}/rejects/batch={batch}")
     history = P.loaded_history_files(files)
-    upsert_metadata(spark, f"{folder}/scheme_metadata", P.newest_metadata(history), buckets)
+    upsert_metadata(spark, f"{tables}/scheme_metadata", P.newest_metadata(history), buckets)
     loaded = history.select("scheme_code", F.lit(True).alias("crawled_historical_data"))
-    record_status(spark, f"{folder}/historical_data_status", loaded, buckets)
+    record_status(spark, f"{tables}/historical_data_status", loaded, buckets)
     return P.accepted_rows(elements).select(*NAV_COLUMNS)
 
 
@@ -217,16 +223,36 @@ def merge_nav_history(spark: SparkSession, root: str, out: str | None = None,
                       buckets: int = 64) -> DataFrame:
     """Merge the loaded NAV rows into the stored, deduplicated NAV table and read it back."""
     path = f"{out or fresh_folder(spark, 'nav')}/nav_history"
-    incoming = read_table(spark, root, "nav_history")
-    merge_nav_rows(spark, path, incoming, buckets)
-    return _stored(spark, path, schemas.NAV_HISTORY)
+    merge_nav_rows(spark, path, read_table(spark, root, "nav_history"), buckets)
+    return read_nav_table(spark, path)
+
 
+def merge_nav_rows(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = 64,
+                   load_order: tuple[str, ...] = ("fetched_on",)) -> None:
+    """Upsert NAV rows into the bucketed NAV table at ``path`` (touched buckets only).
+
+    The table stores merge candidates (see ``load_candidates``); read it
+    with ``read_nav_table``. ``load_order`` columns beyond ``fetched_on``
+    (such as ``landed_at, payload_id``) are stored to order history loads.
+    """
+    schema = nav_table_schema(load_order)
 
-def merge_nav_rows(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = 64) -> None:
-    """Upsert NAV rows into the bucketed NAV table at ``path`` (touched buckets only)."""
     def merge(current: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_loads(current.unionByName(new))
-    merge_buckets(spark, path, schemas.NAV_HISTORY, incoming, merge, buckets=buckets)
+        return load_candidates(current.unionByName(new), load_order)
+    merge_buckets(spark, path, schema, incoming, merge, buckets=buckets)
+
+
+def nav_table_schema(load_order: tuple[str, ...] = ("fetched_on",)) -> T.StructType:
+    """Columns of the stored NAV table: the NAV columns plus any extra load-order columns."""
+    extra = {"landed_at": T.TimestampType(), "payload_id": T.LongType()}
+    fields = list(schemas.NAV_HISTORY.fields) + [T.StructField(c, extra[c]) for c in load_order if c != "fetched_on"]
+    return T.StructType(fields)
+
+
+def read_nav_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored NAV table as one row per scheme and date."""
+    stored = spark.read.parquet(path)
+    return pick_loaded(stored.select("scheme_code", "nav_date", "nav", "kind", "fetched_on"))
 
 
 MERGE_NAV_HISTORY_SQL = """

@@ -68,3 +68,45 @@ def strip_scheme(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path) if path.startswith("/") else path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``'s cluster.
+
+    Zips the package once per application into the shared work folder and
+    adds it with ``addPyFile``, as ``spark-submit --py-files`` would. Needed
+    by the few stages that run Python code (fetch, pairwise statistics,
+    XIRR); a package already installed on the workers is unaffected.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = strip_scheme(fresh_folder(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "navlake"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="navlake")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions and classes by value when Spark ships them to Python workers.
+
+    Used by the modules that run code in Python workers (fetch, pairwise
+    statistics, XIRR), so workers need not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    if module_name not in _SHIPPED:
+        cloudpickle.register_pickle_by_value(module)
+        _SHIPPED.add(module_name)
+
+
+_SHIPPED: set[str] = set()
