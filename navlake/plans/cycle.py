@@ -11,7 +11,7 @@ from navlake import schemas
 from navlake.functions.dates import date_lit
 from navlake.plans.catalog import refresh_catalog_snapshot
 from navlake.plans.crawl import pending_groups, plan_tasks, write_plan
-from navlake.plans.loading import load_payloads, merge_nav_rows, read_nav_table
+from navlake.plans.loading import load_payloads, read_nav_table
 from navlake.sinks.bucketed import BUCKET, read_bucketed
 from navlake.sources import tasks as T
 from navlake.sources.fetch import fetch_targets, land_fetches
@@ -59,6 +59,5 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     targets = T.task_targets(todo, run_date)
     results = fetch_targets(targets, transport, concurrency, threads, fetched_on=run_date)
     _, landed = land_fetches(results, f"{folder}/fetch")
-    rows = load_payloads(spark, landed, folder, buckets=buckets)
-    merge_nav_rows(spark, f"{folder}/nav_history", rows.drop("payload_id"), buckets)
+    load_payloads(spark, landed, folder, buckets=buckets)
     return read_nav_table(spark, f"{folder}/nav_history")

@@ -35,26 +35,34 @@ def stage_files(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFr
 
 
 def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_id: str | None = None,
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int = 64, merge_nav: bool = True) -> DataFrame:
     """Normalise one batch of landed payloads into the tables under ``tables``; return its NAV rows.
 
     Writes, in order: the staged parse (``staging/batch=...``), rejects
     (whole files and single elements, each with a reason, under
-    ``rejects/batch=...``), the metadata upsert from accepted history
-    files, and the load status of their schemes. Every write is keyed by
-    the batch or merged idempotently, so replaying a batch rewrites the
-    same rows.
+    ``rejects/batch=...``), then the NAV rows merged into ``nav_history``
+    (with ``merge_nav``), the metadata upsert from accepted history files,
+    and the load status of their schemes. Every write is keyed by the batch
+    or merged idempotently, so replaying a batch rewrites the same rows.
+    History loads are ordered by fetch day, then landing time, then id.
     """
     batch = batch_id or uuid.uuid4().hex[:12]
     files = stage_files(spark, payloads, f"{tables}/staging/batch={batch}")
     elements = P.with_fetch_day(P.explode_elements(files))
     rejects = P.file_rejects(files).unionByName(P.element_rejects(elements))
     rejects.write.mode("overwrite").parquet(f"{tables}/rejects/batch={batch}")
+    rows = P.accepted_rows(elements).select(*NAV_COLUMNS, "landed_at")
+    if merge_nav:
+        merge_nav_rows(spark, f"{tables}/nav_history", rows, buckets, LANDING_ORDER)
     history = P.loaded_history_files(files)
     upsert_metadata(spark, f"{tables}/scheme_metadata", P.newest_metadata(history), buckets)
     loaded = history.select("scheme_code", F.lit(True).alias("crawled_historical_data"))
     record_status(spark, f"{tables}/historical_data_status", loaded, buckets)
-    return P.accepted_rows(elements).select(*NAV_COLUMNS)
+    return rows
+
+
+# History loads of landed payloads: by fetch day, then landing time, then payload id.
+LANDING_ORDER = ("fetched_on", "landed_at", "payload_id")
 
 
 def upsert_metadata(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = 64) -> None:
@@ -91,7 +99,8 @@ def normalize_payloads(spark: SparkSession, root: str, out: str | None = None) -
     folder under the session's work root by default.
     """
     folder = out or fresh_folder(spark, "normalize")
-    return load_payloads(spark, read_table(spark, root, "nav_payloads"), folder)
+    rows = load_payloads(spark, read_table(spark, root, "nav_payloads"), folder, merge_nav=False)
+    return rows.select(*NAV_COLUMNS)
 
 
 _PAYLOAD_SQL_CTE = """
