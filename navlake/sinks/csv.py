@@ -16,7 +16,9 @@ _WRITE = {
 _READ = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "", "nullValue": "", "encoding": "UTF-8", "mode": "FAILFAST",
+    # an unquoted empty field is a missing value; "" is an empty text, so no
+    # text may stand for null on read (a NUL character never occurs in names)
+    "emptyValue": "", "nullValue": "\u0000", "encoding": "UTF-8", "mode": "FAILFAST",
 }
 
 
