@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from navlake import schemas
 from navlake.functions.dates import utc_day
 from navlake.operators import payloads as P
+from navlake.operators.partitioning import spread
 from navlake.operators.resolve import load_candidates, pick_loaded
 from navlake.session import fresh_folder
 from navlake.sinks.bucketed import BUCKET, merge_buckets, read_bucketed
@@ -24,14 +25,11 @@ def stage_files(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFr
 
     Everything else a load produces (rows, rejects, metadata, status) is
     derived from this table, so each body is parsed once per load and the
-    lineage is cut at a durable, shared location.
+    lineage is cut at a durable, shared location. Bodies are kept only for
+    rejected files.
     """
-    P.parse_files(payloads).drop("rejected_body").write.mode("overwrite").parquet(f"{folder}/files")
-    bodies = P.parse_files(payloads).where(F.col("file_reason").isNotNull()).select("payload_id", "rejected_body")
-    bodies.write.mode("overwrite").parquet(f"{folder}/rejected_bodies")
-    files = spark.read.parquet(f"{folder}/files")
-    rejected = spark.read.parquet(f"{folder}/rejected_bodies")
-    return files.join(rejected, "payload_id", "left")
+    P.parse_files(spread(payloads)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_id: str | None = None,
@@ -171,7 +169,7 @@ WHERE nav_date IS NOT NULL AND nav IS NOT NULL AND (kind = 'history' OR name_dat
 
 def wide_pricing(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per accepted observation, repeating the scheme's meta on each."""
-    files = P.parse_files(read_table(spark, root, "nav_payloads"))
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads")))
     el = P.explode_elements(files).where(F.col("element_reason").isNull())
     return el.select("payload_id", "nav_date", "nav", "scheme_code", "fund_house", "scheme_type",
                      "scheme_category", "scheme_name")
@@ -187,7 +185,7 @@ def upsert_scheme_metadata(spark: SparkSession, root: str, out: str | None = Non
                            buckets: int = 64) -> DataFrame:
     """Metadata of each scheme's newest loaded history payload, upserted into a bucketed table."""
     path = f"{out or fresh_folder(spark, 'metadata')}/scheme_metadata"
-    files = P.parse_files(read_table(spark, root, "nav_payloads"))
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads")))
     upsert_metadata(spark, path, P.newest_metadata(P.loaded_history_files(files)), buckets)
     return _stored(spark, path, schemas.SCHEME_METADATA)
 
@@ -208,7 +206,7 @@ def record_load_status(spark: SparkSession, root: str, out: str | None = None,
                        buckets: int = 64) -> DataFrame:
     """One load flag per scheme from the status log plus accepted history payloads."""
     path = f"{out or fresh_folder(spark, 'status')}/historical_data_status"
-    files = P.parse_files(read_table(spark, root, "nav_payloads"))
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads")))
     loaded = P.loaded_history_files(files).select(
         "scheme_code", F.lit(True).alias("crawled_historical_data"))
     log = read_table(spark, root, "historical_data_status")
@@ -285,7 +283,7 @@ SELECT scheme_code, nav_date, nav, kind, fetched_on FROM (
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Rejected files and elements per reason, for loader data-quality monitoring."""
-    files = P.parse_files(read_table(spark, root, "nav_payloads")).drop("rejected_body")
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads"))).drop("rejected_body")
     file_level = (files.where(F.col("file_reason").isNotNull())
                   .groupBy(F.col("file_reason").alias("reason"))
                   .agg(F.count("*").alias("files"), F.lit(0).cast("long").alias("elements")))
@@ -355,7 +353,7 @@ SELECT * FROM (
 
 def metadata_changes(spark: SparkSession, root: str) -> DataFrame:
     """Files whose fund house, type, category or name differ from the scheme's previous file."""
-    files = P.parse_files(read_table(spark, root, "nav_payloads")).where(F.col("file_reason").isNull())
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads"))).where(F.col("file_reason").isNull())
     w = Window.partitionBy("scheme_code").orderBy("landed_at", "payload_id")
     prev = files.select("scheme_code", "payload_id", "landed_at", *P.META_FIELDS,
                         *[F.lag(f).over(w).alias(f"prev_{f}") for f in P.META_FIELDS],
