@@ -1,8 +1,10 @@
 """As-of lookups on a resolved NAV series (one row per scheme and date).
 
-Each is a single aggregation grouped by scheme with ``min_by``/``max_by``:
-partial aggregation runs before the shuffle, so no scheme's rows are ever
-gathered into one task, and no join back to the series is needed.
+Each is a single aggregation grouped by scheme: the extreme date with
+``min``/``max`` and its NAV with ``min_by``/``max_by`` (dates are unique per
+scheme once resolved). The buffers are fixed-width, so Spark plans a hash
+aggregate with partial aggregation before the shuffle; no scheme's rows are
+ever gathered into one task, and no join back to the series is needed.
 """
 
 from __future__ import annotations
@@ -13,27 +15,29 @@ from pyspark.sql import functions as F
 from navlake.functions.dates import date_lit
 
 
+def last_point(df: DataFrame, keys=("scheme_code",)) -> DataFrame:
+    """Per group, the row at the latest ``nav_date`` (unique within the group)."""
+    return df.groupBy(*keys).agg(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"))
+
+
+def first_point(df: DataFrame, keys=("scheme_code",)) -> DataFrame:
+    """Per group, the row at the earliest ``nav_date`` (unique within the group)."""
+    return df.groupBy(*keys).agg(F.min("nav_date").alias("nav_date"), F.min_by("nav", "nav_date").alias("nav"))
+
+
 def latest_nav(resolved: DataFrame) -> DataFrame:
     """Each scheme's row at its latest date, with no upper bound."""
-    return (resolved.groupBy("scheme_code")
-            .agg(F.max_by(F.struct("nav_date", "nav"), "nav_date").alias("r"))
-            .select("scheme_code", "r.nav_date", "r.nav"))
+    return last_point(resolved)
 
 
 def first_nav_since(resolved: DataFrame, cutoff) -> DataFrame:
     """Each scheme's row at its earliest date on or after ``cutoff``."""
-    return (resolved.where(F.col("nav_date") >= date_lit(cutoff))
-            .groupBy("scheme_code")
-            .agg(F.min_by(F.struct("nav_date", "nav"), "nav_date").alias("r"))
-            .select("scheme_code", "r.nav_date", "r.nav"))
+    return first_point(resolved.where(F.col("nav_date") >= date_lit(cutoff)))
 
 
 def nav_as_of(resolved: DataFrame, as_of) -> DataFrame:
     """Each scheme's NAV in force on ``as_of``: its last row on or before it."""
-    return (resolved.where(F.col("nav_date") <= date_lit(as_of))
-            .groupBy("scheme_code")
-            .agg(F.max_by(F.struct("nav_date", "nav"), "nav_date").alias("r"))
-            .select("scheme_code", "r.nav_date", "r.nav"))
+    return last_point(resolved.where(F.col("nav_date") <= date_lit(as_of)))
 
 
 def window_endpoints(resolved: DataFrame, start, end) -> DataFrame:
@@ -45,9 +49,6 @@ def window_endpoints(resolved: DataFrame, start, end) -> DataFrame:
     aggregation answers both ends.
     """
     in_range = resolved.where((F.col("nav_date") >= start) & (F.col("nav_date") <= end))
-    return (in_range.groupBy("scheme_code")
-            .agg(F.min_by(F.struct("nav_date", "nav"), "nav_date").alias("b"),
-                 F.max_by(F.struct("nav_date", "nav"), "nav_date").alias("l"))
-            .select("scheme_code",
-                    F.col("b.nav_date").alias("base_date"), F.col("b.nav").alias("base_nav"),
-                    F.col("l.nav_date").alias("latest_date"), F.col("l.nav").alias("latest_nav")))
+    return in_range.groupBy("scheme_code").agg(
+        F.min("nav_date").alias("base_date"), F.min_by("nav", "nav_date").alias("base_nav"),
+        F.max("nav_date").alias("latest_date"), F.max_by("nav", "nav_date").alias("latest_nav"))

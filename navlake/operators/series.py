@@ -61,8 +61,7 @@ def rolling_returns(resolved: DataFrame, days: int = 365) -> DataFrame:
 def month_end(resolved: DataFrame) -> DataFrame:
     """Each scheme's last resolved row in every calendar month."""
     return (resolved.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month"))
-            .agg(F.max_by(F.struct("nav_date", "nav"), "nav_date").alias("r"))
-            .select("scheme_code", "month", "r.nav_date", "r.nav"))
+            .agg(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav")))
 
 
 def calendar_years(resolved: DataFrame) -> DataFrame:
@@ -73,17 +72,17 @@ def calendar_years(resolved: DataFrame) -> DataFrame:
     over at most one row per year), or the year's own first row for a
     partial first year.
     """
-    point = F.struct("nav_date", "nav")
     per_year = (resolved.groupBy("scheme_code", F.year("nav_date").alias("year"))
-                .agg(F.min_by(point, "nav_date").alias("first"), F.max_by(point, "nav_date").alias("last")))
+                .agg(F.min("nav_date").alias("first_date"), F.min_by("nav", "nav_date").alias("first_nav"),
+                     F.max("nav_date").alias("end_date"), F.max_by("nav", "nav_date").alias("end_nav")))
     w = Window.partitionBy("scheme_code").orderBy("year")
-    prev = F.lag("last").over(w)
-    y = per_year.select("*", prev.alias("prev_last"))
-    start = F.coalesce(F.col("prev_last"), F.col("first"))
+    y = per_year.select("*", F.lag("end_date").over(w).alias("prev_date"), F.lag("end_nav").over(w).alias("prev_nav"))
+    partial = F.col("prev_date").isNull()
     return y.select("scheme_code", F.col("year").cast("int").alias("year"),
-                    start["nav_date"].alias("start_date"), F.col("last.nav_date").alias("end_date"),
-                    F.col("prev_last").isNull().alias("partial_year"),
-                    return_pct(start["nav"], F.col("last.nav")).alias("year_return"))
+                    F.when(partial, F.col("first_date")).otherwise(F.col("prev_date")).alias("start_date"),
+                    "end_date", partial.alias("partial_year"),
+                    return_pct(F.when(partial, F.col("first_nav")).otherwise(F.col("prev_nav")), F.col("end_nav"))
+                    .alias("year_return"))
 
 
 def drawdowns(resolved: DataFrame) -> DataFrame:

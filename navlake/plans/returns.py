@@ -95,18 +95,18 @@ def returns_over_horizons(spark: SparkSession, root: str, as_of=REPORT_DATE) ->
     end = date_lit(as_of)
     rows = _resolved(spark, root).where(
         (F.col("nav_date") >= lookback_cutoff(as_of, max(HORIZONS))) & (F.col("nav_date") <= end))
-    point = F.struct("nav_date", "nav")
-    aggs = [F.max_by(point, "nav_date").alias("latest")]
+    aggs = [F.max("nav_date").alias("latest_date"), F.max_by("nav", "nav_date").alias("latest_nav")]
     for h in HORIZONS:
         inside = F.col("nav_date") >= lookback_cutoff(as_of, h)
-        aggs.append(F.min_by(F.when(inside, point), F.when(inside, F.col("nav_date"))).alias(f"b{h}"))
+        day = F.when(inside, F.col("nav_date"))
+        aggs += [F.min(day).alias(f"d{h}"), F.min_by(F.when(inside, F.col("nav")), day).alias(f"n{h}")]
     per = rows.groupBy("scheme_code").agg(*aggs)
     out = [F.col("scheme_code")]
     for h, name in zip(HORIZONS, ("return_1y", "return_3y", "return_5y")):
-        out.append(return_pct(F.col(f"b{h}.nav"), F.col("latest.nav")).alias(name))
+        out.append(return_pct(F.col(f"n{h}"), F.col("latest_nav")).alias(name))
     for h, name in ((1095, "cagr_3y"), (1825, "cagr_5y")):
-        days = F.datediff(F.col("latest.nav_date"), F.col(f"b{h}.nav_date"))
-        out.append(cagr_pct(F.col(f"b{h}.nav"), F.col("latest.nav"), days).alias(name))
+        days = F.datediff(F.col("latest_date"), F.col(f"d{h}"))
+        out.append(cagr_pct(F.col(f"n{h}"), F.col("latest_nav"), days).alias(name))
     return per.select(*out)
 
 

@@ -264,13 +264,13 @@ def sip_xirr(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int = FIVE
     end = date_lit(as_of)
     inside = r.where((F.col("nav_date") >= lookback_cutoff(as_of, days)) & (F.col("nav_date") <= end))
     first = (inside.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month"))
-             .agg(F.min_by(F.struct("nav_date", "nav"), "nav_date").alias("f"))
-             .where(F.col("f.nav") > 0))
+             .agg(F.min("nav_date").alias("d"), F.min_by("nav", "nav_date").alias("nav"))
+             .where(F.col("nav") > 0))
     buys = first.groupBy("scheme_code").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("f.nav_date").alias("d"),
-                                             (F.lit(installment) / F.col("f.nav")).alias("units")))).alias("buys"))
+        F.sort_array(F.collect_list(F.struct(F.col("d"), (F.lit(installment) / F.col("nav")).alias("units"))))
+        .alias("buys"))
     last = (r.where(F.col("nav_date") <= end).groupBy("scheme_code")
-            .agg(F.max_by(F.struct("nav_date", "nav"), "nav_date").alias("t")))
+            .agg(F.struct(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav")).alias("t")))
     j = buys.where(F.size("buys") >= 2).join(last, "scheme_code")
     d0 = F.col("buys")[0]["d"]
     offsets = F.transform("buys", lambda b: F.datediff(b["d"], d0).cast("double"))
