@@ -53,9 +53,11 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_i
     if merge_nav:
         merge_nav_rows(spark, f"{tables}/nav_history", rows, buckets, LANDING_ORDER)
     history = P.loaded_history_files(files)
-    upsert_metadata(spark, f"{tables}/scheme_metadata", P.newest_metadata(history), buckets)
+    # metadata and status hold one small row per scheme: fewer buckets suffice
+    small = max(4, buckets // 4)
+    upsert_metadata(spark, f"{tables}/scheme_metadata", P.newest_metadata(history), small)
     loaded = history.select("scheme_code", F.lit(True).alias("crawled_historical_data"))
-    record_status(spark, f"{tables}/historical_data_status", loaded, buckets)
+    record_status(spark, f"{tables}/historical_data_status", loaded, small)
     return rows
 
 

@@ -6,10 +6,10 @@ Both run on Spark ML, so training and scoring are distributed JVM stages.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (IDF, HashingTF, IndexToString, NGram, RegexTokenizer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +41,20 @@ def category_labels(metadata: DataFrame) -> DataFrame:
             .groupBy("scheme_code").agg(F.max("scheme_category").alias("label")))
 
 
-def category_model(num_features: int = 1 << 14, max_iter: int = 100, reg: float = 1e-4) -> Pipeline:
-    """Words and word pairs of the text, TF-IDF weighted, into a multinomial logistic regression."""
+def category_model(num_features: int = 1 << 16, smoothing: float = 0.1) -> Pipeline:
+    """Words and word pairs of the text, hashed to counts, into multinomial naive Bayes.
+
+    Naive Bayes trains in one aggregation pass over the labelled schemes,
+    so training cost grows linearly with them and needs no iterations.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features),
         HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features),
-        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features"),
+        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features"),
         StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=max_iter, regParam=reg,
-                           family="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="y", smoothing=smoothing, modelType="multinomial"),
     ])
 
 
