@@ -253,8 +253,9 @@ def monthly_top_returns(spark: SparkSession, root: str, start="2022-01-31", end=
     cutoff ``M - days`` falls after the scheme's previous date and on or
     before this one, and the latest row for those M from its own date up to
     the day before the next date. Both sets are short ranges of month ends,
-    so the as-of lookups become bounded explodes plus an equi-join on
-    ``(scheme_code, as_of)``: no cross join and no pass per month.
+    so one pass tags each row with its roles, and an aggregation keyed by
+    ``(scheme_code, as_of)`` pairs base and latest: no cross join, no join
+    of the series with itself and no pass per month.
     """
     first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     m_lo, m_hi = F.last_day(F.lit(first)), F.lit(last)
@@ -274,14 +275,21 @@ def monthly_top_returns(spark: SparkSession, root: str, start="2022-01-31", end=
         return F.when(lo_c <= hi_c, F.filter(ends, lambda m: (m >= lo_c) & (m <= hi_c)))
     base_lo = F.coalesce(F.date_add("prev_date", days + 1), m_lo)
     base_hi = F.date_add("nav_date", days)
-    base = seq.select("scheme_code", F.explode(month_ends_in(base_lo, base_hi)).alias("as_of"),
-                      F.col("nav_date").alias("base_date"), F.col("nav").alias("base_nav"))
     latest_hi = F.coalesce(F.date_sub("next_date", 1), m_hi)
-    latest = seq.select("scheme_code", F.explode(month_ends_in(F.col("nav_date"), latest_hi)).alias("as_of"),
-                        F.col("nav").alias("latest_nav"))
+
+    def tagged(months, is_base: bool):
+        return F.transform(months, lambda m: F.struct(m.alias("as_of"), F.lit(is_base).alias("is_base")))
+    roles = F.concat(F.coalesce(tagged(month_ends_in(base_lo, base_hi), True), F.array()),
+                     F.coalesce(tagged(month_ends_in(F.col("nav_date"), latest_hi), False), F.array()))
+    points = seq.select("scheme_code", "nav_date", "nav", F.explode(roles).alias("r"))
+    is_base = F.col("r.is_base")
+    # each (scheme, month end) gets exactly one base row and at most one latest row
+    ends = points.groupBy("scheme_code", F.col("r.as_of").alias("as_of")).agg(
+        F.max(F.when(is_base, F.col("nav_date"))).alias("base_date"),
+        F.max(F.when(is_base, F.col("nav"))).alias("base_nav"),
+        F.max(F.when(~is_base, F.col("nav"))).alias("latest_nav"))
     schemes = read_table(spark, root, "schemes").select("scheme_code")
-    rets = (base.join(latest, ["scheme_code", "as_of"])
-            .where(F.col("base_date") <= F.col("as_of"))
+    rets = (ends.where((F.col("base_date") <= F.col("as_of")) & F.col("latest_nav").isNotNull())
             .join(schemes, "scheme_code", "left_semi")
             .withColumn("return_percentage", return_pct("base_nav", "latest_nav")))
     wr = Window.partitionBy("as_of").orderBy(F.desc_nulls_last("return_percentage"), "scheme_code")
