@@ -31,21 +31,23 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     """Run one refresh into ``folder`` and return the stored NAV table afterwards.
 
     1. Replace the catalogue snapshot from the response pages (kept on failure).
-    2. Plan: a backfill for schemes never loaded, a latest value for the rest.
+    2. Plan: a backfill for schemes never loaded, a latest value for the rest
+       (once per run date; a re-run resumes the stored plan).
     3. Store the plan as the run date's tasks; drop tasks already fetched today.
     4. Fetch in parallel and persist every attempt and landed body once.
     5. Normalise the landed batch (rejects, metadata, status) and merge its
        rows into the bucketed NAV table, rewriting only touched buckets.
 
-    A second run of the same day finds its earlier successes and fetches
-    only what is still pending.
+    A second run of the same day resumes that day's stored plan, finds its
+    earlier successes and fetches only what is still pending.
     """
     run_date = run_date or dt.date.today().isoformat()
     catalogue = refresh_catalog_snapshot(spark, catalogue_pages, f"{folder}/schemes")
-    stored_status = read_bucketed(spark, f"{folder}/historical_data_status", schemas.LOAD_STATUS).drop(BUCKET)
-    plan = plan_tasks(catalogue, status_log.unionByName(stored_status))
-    write_plan(plan, f"{folder}/crawl_plan", run_date)
-    stored_plan = spark.read.parquet(f"{folder}/crawl_plan").where(F.col("run_date") == date_lit(run_date))
+    stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
+    if stored_plan is None:
+        stored_status = read_bucketed(spark, f"{folder}/historical_data_status", schemas.LOAD_STATUS).drop(BUCKET)
+        write_plan(plan_tasks(catalogue, status_log.unionByName(stored_status)), f"{folder}/crawl_plan", run_date)
+        stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
     tasks = plan_to_tasks(stored_plan.select("scheme_code", "crawl_historical"), run_date)
     try:
         earlier = spark.read.parquet(f"{folder}/fetch/attempts")
@@ -61,3 +63,12 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     _, landed = land_fetches(results, f"{folder}/fetch")
     load_payloads(spark, landed, folder, buckets=buckets)
     return read_nav_table(spark, f"{folder}/nav_history")
+
+
+def _day_plan(spark: SparkSession, path: str, run_date) -> DataFrame | None:
+    """The stored plan of ``run_date``, or None when that day has not been planned."""
+    try:
+        plan = spark.read.parquet(path).where(F.col("run_date") == date_lit(run_date))
+    except Exception:  # no plan has been stored yet
+        return None
+    return plan if plan.limit(1).count() > 0 else None
