@@ -99,13 +99,25 @@ def parse_files(payloads: DataFrame) -> DataFrame:
               .when(F.col("scheme_code").isNull(), F.lit("bad_code"))
               .when(F.coalesce(F.size("elements"), F.lit(0)) <= 0, F.lit("no_data")))
     out = with_parts.withColumn("file_reason", reason)
-    return out.select(
+    return parse_once(out.select(
         "payload_id", "file_name", "landed_at", "is_payload", "kind", "name_code", "name_date",
         "file_reason", "scheme_code",
         *[F.col("meta").getField(f).alias(f) for f in META_FIELDS],
         F.when(F.col("file_reason").isNull(), F.col("elements")).alias("elements"),
         F.when(F.col("file_reason").isNotNull(), F.col("body")).alias("rejected_body"),
-    )
+    ))
+
+
+def parse_once(df: DataFrame) -> DataFrame:
+    """Emit each row through a one-row generator, so parsing runs once per file.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions; a filter on ``file_reason`` would then re-run the JSON
+    parse for every reference. Filters cannot move below a generator that
+    produces the columns they test, so consumers' filters stay above the
+    parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def explode_elements(files: DataFrame) -> DataFrame:
