@@ -144,13 +144,17 @@ reasoned AS (
         END AS file_reason
     FROM coded
 ),
-elements AS (
-    SELECT r.payload_id, r.kind, r.landed_at, r.name_date, r.scheme_code,
+accepted_files AS (
+    SELECT payload_id, kind, landed_at, name_date, scheme_code,
            meta->>'fund_house' AS fund_house, meta->>'scheme_type' AS scheme_type,
            meta->>'scheme_category' AS scheme_category, meta->>'scheme_name' AS scheme_name,
-           e.j->>'date' AS d, e.j->>'nav' AS n
-    FROM reasoned r, LATERAL (SELECT unnest(json_extract(r.data, '$[*]')) AS j) e
-    WHERE r.file_reason IS NULL
+           CAST(data AS VARCHAR) AS data_text
+    FROM reasoned WHERE file_reason IS NULL
+),
+elements AS (
+    SELECT f.payload_id, f.kind, f.landed_at, f.name_date, f.scheme_code, f.fund_house, f.scheme_type,
+           f.scheme_category, f.scheme_name, e.j->>'date' AS d, e.j->>'nav' AS n
+    FROM accepted_files f, LATERAL (SELECT unnest(json_extract(f.data_text, '$[*]')) AS j) e
 ),
 parsed AS (
     SELECT *,
