@@ -34,8 +34,9 @@ def iso_date(c) -> Column:
 
 
 def utc_day(c) -> Column:
-    """Calendar day of a timestamp; sessions run in UTC."""
-    return F.to_date(_col(c))
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / micros_per_day).cast("int"))
 
 
 def date_lit(value) -> Column:

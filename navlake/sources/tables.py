@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navlake.schemas import TABLES
 
@@ -21,4 +22,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     schema = TABLES[name]
     df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.TimestampType) and isinstance(stored.get(f.name), T.TimestampNTZType):
+            cols.append(utc_instant(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return df.select(cols)
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """A time-zone-free timestamp, read as a UTC wall clock, as an instant.
+
+    Independent of the session time zone (a plain cast would read the wall
+    clock in the session's zone).
+    """
+    text = F.date_format(wall_clock, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.to_timestamp(F.concat(text, F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss.SSSSSS Z")
