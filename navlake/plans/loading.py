@@ -358,15 +358,31 @@ SELECT * FROM (
 
 
 def metadata_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Files whose fund house, type, category or name differ from the scheme's previous file."""
-    files = P.parse_files(spread(read_table(spark, root, "nav_payloads"))).where(F.col("file_reason").isNull())
-    w = Window.partitionBy("scheme_code").orderBy("landed_at", "payload_id")
-    prev = files.select("scheme_code", "payload_id", "landed_at", *P.META_FIELDS,
-                        *[F.lag(f).over(w).alias(f"prev_{f}") for f in P.META_FIELDS],
-                        F.lag("payload_id").over(w).alias("prev_id"))
+    """Files whose fund house, type, category or name differ from the scheme's previous file.
+
+    Files are ordered per scheme by landing time, then id. The previous
+    file is found in two bounded steps, so a scheme with a large share of
+    all files is never one task: a lag within each (scheme, landing day),
+    and for a day's first file the last file of the scheme's previous
+    landing day (a lag over one row per scheme and day), joined on
+    (scheme, day).
+    """
+    files = (P.parse_files(spread(read_table(spark, root, "nav_payloads")))
+             .where(F.col("file_reason").isNull())
+             .select("scheme_code", "payload_id", "landed_at", *P.META_FIELDS,
+                     utc_day("landed_at").alias("day"),
+                     F.struct(*P.META_FIELDS).alias("meta")))
+    in_day = Window.partitionBy("scheme_code", "day").orderBy("landed_at", "payload_id")
+    lagged = files.select("*", F.lag("meta").over(in_day).alias("prev_in_day"))
+    day_last = (files.groupBy("scheme_code", "day")
+                .agg(F.max_by("meta", F.struct("landed_at", "payload_id")).alias("last_meta")))
+    by_day = Window.partitionBy("scheme_code").orderBy("day")
+    prev_day = day_last.select("scheme_code", "day", F.lag("last_meta").over(by_day).alias("prev_day_meta"))
+    j = lagged.join(prev_day, ["scheme_code", "day"])
+    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_meta"))
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(f).eqNullSafe(F.col(f"prev_{f}")), F.lit(f)) for f in P.META_FIELDS]))
-    return (prev.where(F.col("prev_id").isNotNull())
+        F.when(~F.col(f).eqNullSafe(prev[f]), F.lit(f)) for f in P.META_FIELDS]))
+    return (j.where(prev.isNotNull())
             .select("scheme_code", "payload_id", "landed_at", changed.alias("changed_fields"))
             .where(F.size("changed_fields") > 0))
 

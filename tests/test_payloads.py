@@ -78,3 +78,24 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     load_payloads(spark, _payloads(spark), scratch, batch_id="b1", buckets=4)
     again = sorted(spark.read.parquet(f"{scratch}/nav_history").drop("bucket").collect())
     assert first == again
+
+
+def test_metadata_changes_across_landing_days(spark, scratch):
+    from navlake.plans.loading import metadata_changes
+
+    def body(name, house="H"):
+        # a payload made up for the test
+        return (f'{{"meta":{{"fund_house":"{house}","scheme_code":9,"scheme_name":"{name}"}},'
+                f'"data":[{{"date":"01-02-2020","nav":"1"}}]}}')
+    rows = [
+        (1, "9.json", dt.datetime(2020, 2, 1, 9), body("A")),
+        (2, "9.json", dt.datetime(2020, 2, 1, 10), body("B")),               # change within a day
+        (3, "9.json", dt.datetime(2020, 2, 1, 10), body("B")),               # same time, higher id: no change
+        (4, "9_2020-02-03.live.json", dt.datetime(2020, 2, 3, 1), body("A")),  # change across days
+        (5, "9.json", dt.datetime(2020, 2, 5, 1), body("A", "H2")),          # house changes
+        (6, "9.json", dt.datetime(2020, 2, 4, 1), "{broken"),                # not accepted: skipped
+    ]
+    spark.createDataFrame(rows, "payload_id long, file_name string, landed_at timestamp, body string") \
+        .write.parquet(f"{scratch}/nav_payloads.parquet")
+    got = sorted((r.payload_id, list(r.changed_fields)) for r in metadata_changes(spark, scratch).collect())
+    assert got == [(2, ["scheme_name"]), (4, ["scheme_name"]), (5, ["fund_house"])]
