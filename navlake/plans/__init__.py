@@ -1,5 +1,5 @@
 """End-to-end jobs. Each takes ``(spark, root, ...)``, reads the stored tables
-under ``root`` and returns a DataFrame; nothing is collected to the driver.
+under ``root`` and returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 # The close of the reporting period the analysis jobs evaluate by default.

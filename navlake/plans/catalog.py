@@ -28,7 +28,7 @@ def refresh_catalog_snapshot(spark: SparkSession, pages: DataFrame, path: str) -
     All pages must be usable (status 200, a JSON array) and together hold
     at least one element; otherwise ``CatalogResponseError`` is raised and
     the stored snapshot is untouched. Pages are parsed in parallel and
-    only two counts reach the driver for the check. The snapshot is
+    only two counts reach the Spark driver for the check. The snapshot is
     written as headered CSV and returned as read back.
     """
     parsed = parse_catalog_pages(pages).persist()
