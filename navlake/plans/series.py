@@ -281,3 +281,27 @@ def sip_xirr(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int = FIVE
     return j.select("scheme_code", F.size("buys").cast("long").alias("installments"),
                     (F.size("buys") * F.lit(installment)).alias("invested"),
                     final_value.alias("final_value"), (rate * 100.0).alias("xirr_percent"))
+
+
+def drawdown_recovery(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int = FIVE_YEARS) -> DataFrame:
+    """How long each scheme took to climb back from its largest trailing drawdown.
+
+    Uses the peak and trough of ``max_drawdown``; ``recovery_date`` is the
+    first date after the trough, up to ``as_of``, whose NAV is at least the
+    peak NAV, and ``recovery_days`` the days from trough to it (both NULL
+    while unrecovered). Schemes without a drawdown are absent. The lookup
+    is one join of per-scheme peaks with the scheme's own resolved rows
+    and a ``min`` per scheme.
+    """
+    r = _resolved(spark, root)
+    inside = r.where((F.col("nav_date") >= lookback_cutoff(as_of, days)) & (F.col("nav_date") <= date_lit(as_of)))
+    dd = S.drawdowns(inside).where(F.col("max_drawdown") > 0)
+    peaks = dd.join(inside.select("scheme_code", F.col("nav_date").alias("peak_date"), F.col("nav").alias("peak_nav")),
+                    ["scheme_code", "peak_date"])
+    later = inside.select("scheme_code", F.col("nav_date").alias("d"), F.col("nav").alias("v"))
+    back = (F.col("d") > F.col("trough_date")) & (F.col("v") >= F.col("peak_nav"))
+    out = (peaks.join(later, "scheme_code")
+           .groupBy("scheme_code", "max_drawdown", "peak_date", "trough_date")
+           .agg(F.min(F.when(back, F.col("d"))).alias("recovery_date")))
+    return out.select("scheme_code", "max_drawdown", "peak_date", "trough_date", "recovery_date",
+                      F.datediff("recovery_date", "trough_date").alias("recovery_days"))
