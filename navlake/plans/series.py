@@ -305,3 +305,32 @@ def drawdown_recovery(spark: SparkSession, root: str, as_of=REPORT_DATE, days: i
            .agg(F.min(F.when(back, F.col("d"))).alias("recovery_date")))
     return out.select("scheme_code", "max_drawdown", "peak_date", "trough_date", "recovery_date",
                       F.datediff("recovery_date", "trough_date").alias("recovery_days"))
+
+
+def rolling_volatility(spark: SparkSession, root: str, days: int = 365, periods: int = 252) -> DataFrame:
+    """Trailing annualised volatility of daily returns on every resolved date.
+
+    For a row dated d, the returns are those between consecutive resolved
+    rows with both dates in [d - days, d] (previous NAV 0 skipped), as
+    simple fractions; ``annualized_volatility`` is their sample standard
+    deviation times sqrt(periods), NULL with fewer than two. A range frame
+    over the return's own date keeps running sums; the one pair at the
+    frame's start whose previous date falls before the window is taken out.
+    """
+    p = S.with_previous(_resolved(spark, root))
+    ret = F.when(F.col("prev_nav") != 0, F.col("nav") / F.col("prev_nav") - 1)
+    rows = p.select("scheme_code", "nav_date", F.col("prev_nav_date"), ret.alias("r"))
+    frame = (Window.partitionBy("scheme_code").orderBy(S.epoch_day()).rangeBetween(-days, 0))
+    first = F.first(F.struct("prev_nav_date", "r")).over(frame)
+    stats = rows.select(
+        "scheme_code", "nav_date", first.alias("f"),
+        F.count("r").over(frame).alias("n"), F.sum("r").over(frame).alias("s"),
+        F.sum(F.col("r") * F.col("r")).over(frame).alias("ss"))
+    drop = (F.col("f.r").isNotNull() & F.col("f.prev_nav_date").isNotNull()
+            & (F.col("f.prev_nav_date") < F.date_sub("nav_date", days)))
+    n = F.col("n") - F.when(drop, 1).otherwise(0)
+    s = F.col("s") - F.when(drop, F.col("f.r")).otherwise(0.0)
+    ss = F.col("ss") - F.when(drop, F.col("f.r") * F.col("f.r")).otherwise(0.0)
+    var = F.greatest((ss - s * s / n) / (n - 1), F.lit(0.0))
+    return stats.select("scheme_code", "nav_date", n.cast("long").alias("returns"),
+                        F.when(n >= 2, F.sqrt(var) * F.sqrt(F.lit(float(periods)))).alias("annualized_volatility"))
