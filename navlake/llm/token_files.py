@@ -71,7 +71,7 @@ class TokenFileWriter:
 
     def __init__(self, path: str):
         system, inner = fs.FileSystem.from_uri(path)
-        self.out, self.entries, self.ids = system.open_output_stream(inner), [], []
+        self.out, self.entries, self.ids = system.open_output_stream(inner, compression=None), [], []
         self.compressor = zstandard.ZstdCompressor()
 
     def _frame(self, data: bytes) -> None:
