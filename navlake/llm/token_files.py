@@ -9,6 +9,7 @@ frames it needs. The last data frame holds the documents' ids.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -31,39 +32,67 @@ from navlake.sources.tables import table_path
 SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY, FOOTER = "<III", "<IBI"  # packed, plain size, checksum; frames, flags, magic number
 NO_ID = np.iinfo(np.int64).min
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+WORD_AND_MARKS, PLAIN = re.compile(r"(.*[^\W_İ])([.,!?;:]+)", re.S), re.compile(rb"[a-z]+")
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a tokenizer.
 
-    Where the tokenizer treats words between white space on their own, each
-    different word is encoded once and remembered.
+    Most tokenizers treat words between white space on their own, and many also
+    punctuation after a word and the case of A-Z. Where samples show that,
+    each different word is encoded once and remembered.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[bytes, bytes] = {}
-        probe = ["To be,", "or", "not 'tisé", "to"]
-        parts = [i for w in self._ids(probe) for i in w]
-        self.by_word = all(self._ids([space.join(probe)])[0] == parts for space in (" ", "\n", " \t "))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known: dict[bytes, bytes] = {}
+        probe = ["To", "be,", "or", "not", "'tisé", "to"]
+        parts = self._joined(probe)
+        self.by_word = all(self._joined([space.join(probe)]) == parts for space in (" ", "\n", " \t "))
+        self.any_case = self._joined(["TO Be É"]) == self._joined(["to be É"])
+        self.by_mark = all(self._joined([w + m]) == self._joined([w, m]) for w in ("to", "é", "it's", "7") for m in (".", ",", "?!", ":"))
+        self.plain = all(self._plain(w) == self._joined([w]) for w in ("to", "or", "tokenizer", "qxzjv"))
+
+    def _joined(self, texts: list[str]) -> bytes:
+        return b"".join(self._packed(texts))
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in encoded]
+
+    def _plain(self, word: str) -> bytes:
+        """A word of a-z only, which needs no normalisation or splitting, straight through the model."""
+        ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, words: list[bytes]) -> None:
+        known, split, new = self.known, {}, set()
+        for word in words:
+            match = WORD_AND_MARKS.fullmatch(word.decode()) if self.by_mark else None
+            if match:
+                split[word] = parts = [p.encode() for p in match.groups()]
+                new.update(p for p in parts if p not in known)
+            else:
+                new.add(word)
+        plain = {w for w in new if PLAIN.fullmatch(w)} if self.plain else set()
+        known.update((w, self._plain(w.decode())) for w in plain)
+        rest = list(new - plain)
+        known.update(zip(rest, self._packed([w.decode() for w in rest])))
+        known.update((word, known[a] + known[b]) for word, (a, b) in split.items())
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        if not self.by_word:
-            for text in texts:
-                yield np.array(self._ids([text or ""])[0], "<u4").tobytes()
-            return
         for text in texts:
-            words = (text or "").encode().split()
-            known = self.words
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            if new := [w for w in set(words) if w not in known]:
-                known.update(zip(new, (struct.pack(f"<{len(i)}I", *i) for i in self._ids([w.decode() for w in new]))))
-            yield b"".join(map(known.__getitem__, words))
+            if not self.by_word:
+                yield self._joined([text or ""])
+                continue
+            data = (text or "").encode()
+            words = (data.lower() if self.any_case else data).split()
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            if new := [w for w in set(words) if w not in self.known]:
+                self._learn(new)
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 class TokenFileWriter:
