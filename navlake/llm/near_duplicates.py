@@ -91,6 +91,8 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, shingles in enumerate(shingle_sets(batch.column(1).to_pylist(), size)):
+                if xxhash.xxh3_128_digest(shingles.tobytes()) != batch.column(0)[k].as_py():
+                    continue  # another text under the same doc_id
                 signature = super_minhash(shingles).astype(np.uint8).tobytes()
                 yield pa.record_batch([batch.column(0).slice(k, 1), pa.array([shingles.tobytes()], pa.binary()),
                                        pa.array([signature], pa.binary())], ["class", "shingles", "slots"])
@@ -183,8 +185,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     A null text, or one without words, has no shingles and is its own group.
     A text with fewer words than a shingle is one shingle as a whole. Rows that
-    repeat a doc_id are one document where they are kept. A null doc_id links
-    like any other but is never a component_id unless the whole group has none.
+    repeat a doc_id are one document where they are kept. Texts that only occur
+    without a doc_id link with equal texts alone, and have no component_id.
     Other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
@@ -195,9 +197,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     buckets = in_bands.groupBy("band").agg(F.min("class").alias("centre"), F.count("*").alias("members")).where("members > 1")
     pairs = staged(in_bands.join(buckets, "band").select("class", "centre").distinct(), "pairs")
 
-    wanted = pairs.select("class").distinct().join(facts.select("class", "doc_id"), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    wanted = pairs.select("class").distinct().join(classes.select("class", F.col("least_id").alias("doc_id")), "class")
     sets = staged(texts.join(wanted, "doc_id").select("class", "text")
-                  .mapInArrow(_sets(shingle_words), "class binary, shingles binary, slots binary"), "shingle-sets")
+                  .mapInArrow(_sets(shingle_words), "class binary, shingles binary, slots binary")
+                  .dropDuplicates(["class"]), "shingle-sets")
     centres = sets.select(F.col("class").alias("centre"), F.col("shingles").alias("centre_shingles"))
     compared = staged(pairs.join(sets.select("class", "shingles"), "class").join(centres, "centre")
                       .mapInArrow(_with_centre(percent), "class binary, centre binary, near boolean"), "compared")
