@@ -26,7 +26,7 @@ from navlake.sources.tables import table_path
 def text_quality(text: Column) -> Column:
     """The share of letters among a text's characters, 0.05 at least."""
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(letters / F.length(text), F.lit(0.0)))
+    return F.greatest(F.lit(0.05), F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:

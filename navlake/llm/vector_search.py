@@ -97,8 +97,9 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFram
             .select("query_id", (F.col("place") + 1).alias("rank"), "match.vec_id", (-F.col("match.below")).alias("score")))
 
 
-def in_steps(vector: Column, steps: int = 1024) -> Column:
+def in_steps(vector: Column | str, steps: int = 1024) -> Column:
     """A vector's components as whole numbers of 1/``steps``, rounded down; null if any is null or not finite."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
 
