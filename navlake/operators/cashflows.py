@@ -16,18 +16,23 @@ def _xirr(days: np.ndarray, amounts: np.ndarray, final_day: float, final_value:
 
     With x = ln(1 + r) and both sides scaled by (1+r)^(dT/365), the
     equation becomes g(x) = final + sum(amount * exp(x (dT - d) / 365)) = 0,
-    where every investment (negative amount) sits on or before dT, so g is
-    monotone and bisection on x finds the unique root when one exists.
+    where every investment (negative amount) sits on or before dT, so g falls
+    with x. It has a root when something was invested before dT and the final
+    value exceeds what was invested on dT itself; the bracket then grows until it
+    holds the root. A rate too large for a double is null.
     """
     lag = (final_day - days) / 365.0
 
     def g(x):
         return final_value + float(np.sum(amounts * np.exp(np.minimum(x * lag, 700.0))))
 
-    lo, hi = -30.0, 30.0
-    g_lo, g_hi = g(lo), g(hi)
-    if not (g_lo > 0 > g_hi):
+    if not (amounts[lag > 0] < 0).any() or final_value + float(amounts[lag <= 0].sum()) <= 0:
         return None
+    lo, hi = -1.0, 1.0
+    while g(lo) <= 0:
+        lo *= 2
+    while g(hi) > 0:
+        hi *= 2
     for _ in range(200):
         mid = 0.5 * (lo + hi)
         if g(mid) > 0:
@@ -36,7 +41,7 @@ def _xirr(days: np.ndarray, amounts: np.ndarray, final_day: float, final_value:
             hi = mid
         if hi - lo < 1e-13:
             break
-    return float(np.expm1(0.5 * (lo + hi)))
+    return float(np.expm1(mid)) if (mid := 0.5 * (lo + hi)) < 709 else None
 
 
 def _xirr_batch(days: pd.Series, amounts: pd.Series, final_day: pd.Series, final_value: pd.Series) -> pd.Series:

@@ -3,32 +3,25 @@
 A payload is a JSON document ``{"meta": {...}, "data": [{"date", "nav"}, ...]}``
 landed under ``{code}.json`` (full history) or ``{code}_{yyyy-mm-dd}.live.json``
 (latest value). Everything here is a narrow, per-file transformation: no
-shuffle, and each body is parsed by the JVM JSON reader, twice at most (the
-document with ``meta``/``data`` kept as raw text, then the ``data`` array),
-so type checks can tell an object from a string or an array from an object.
+shuffle. Each body is parsed with declared types, so that text which looks like
+an object or array isn't taken for one; a body with an element that isn't an
+object is parsed again element by element, so that it costs only that element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from navlake.functions.dates import parse_iso_date, parse_nav_date, utc_day
 from navlake.functions.numbers import digits_to_long, parse_nav
 
-# File-level reasons, in the order they are tested.
-FILE_REASONS = ("not_payload", "bad_json", "no_meta", "bad_code", "no_data")
 # Element-level reasons.
 BAD_DATE, BAD_NAV = "bad_date", "bad_nav"
 # A live file whose name carries no real fetch day.
 BAD_NAME_DATE = "bad_name_date"
 
-_DOCUMENT = T.StructType([
-    T.StructField("meta", T.StringType()),
-    T.StructField("data", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
 _META = T.StructType([
     T.StructField("fund_house", T.StringType()),
     T.StructField("scheme_type", T.StringType()),
@@ -36,11 +29,15 @@ _META = T.StructType([
     T.StructField("scheme_code", T.StringType()),
     T.StructField("scheme_name", T.StringType()),
 ])
-_META_CODE = T.StructType([T.StructField("scheme_code", T.LongType())])
-_ELEMENTS = T.ArrayType(T.StructType([
+# _text holds the original of an element that was parsed on its own.
+_ELEMENT = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("nav", T.StringType()),
-]))
+    T.StructField("_text", T.StringType()),
+])
+_META_ONLY = T.StructType([T.StructField("meta", _META)])
+_DATA_ONLY = T.StructType([T.StructField("data", T.ArrayType(_ELEMENT))])
+_DATA_TEXTS = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 META_FIELDS = ("fund_house", "scheme_type", "scheme_category", "scheme_name")
 
 
@@ -65,6 +62,12 @@ def describe_names(files: DataFrame) -> DataFrame:
     })
 
 
+def is_json_object(body: Column) -> Column:
+    """True for text that is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(body.rlike(r"^\s*\{") & alone, F.lit(False))
+
+
 def parse_files(payloads: DataFrame) -> DataFrame:
     """One row per landed file with its name facts, parsed meta and raw elements.
 
@@ -74,25 +77,13 @@ def parse_files(payloads: DataFrame) -> DataFrame:
     a JSON integer or a string of digits; ``elements`` the ``data`` array.
     """
     named = describe_names(payloads)
-    doc = F.from_json("body", _DOCUMENT, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    parsed = named.withColumn("doc", F.when(F.col("is_payload"), doc))
-    meta_text, data_text = F.col("doc.meta"), F.col("doc.data")
-    is_object = (F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
-                 & F.col("body").rlike(r"^\s*\{"))
-    meta_is_object = meta_text.rlike(r"^\s*\{")
-    meta = F.from_json(meta_text, _META)
-    json_int = F.from_json(meta_text, _META_CODE).getField("scheme_code")
-    text_code = meta.getField("scheme_code")
-    # A JSON integer parses as a long; a quoted code must be only digits.
-    code = F.coalesce(json_int, digits_to_long(text_code))
-    elements = F.when(data_text.rlike(r"^\s*\["), F.from_json(data_text, _ELEMENTS))
-    with_parts = parsed.select(
+    is_object = F.col("is_payload") & is_json_object(F.col("body"))
+    alone = F.transform(F.from_json("body", _DATA_TEXTS)["data"], _parse_element)
+    with_parts = parse_once(named.withColumn("_is_object", is_object)).select(
         "*",
-        is_object.alias("_is_object"),
-        F.when(meta_is_object, meta).alias("meta"),
-        F.when(meta_is_object, code).alias("scheme_code"),
-        elements.alias("elements"),
-    )
+        F.when(F.col("_is_object"), F.from_json("body", _META_ONLY)["meta"]).alias("meta"),
+        F.when(F.col("_is_object"), F.coalesce(F.from_json("body", _DATA_ONLY)["data"], alone)).alias("elements"),
+    ).withColumn("scheme_code", digits_to_long(F.col("meta.scheme_code")))
     reason = (F.when(~F.col("is_payload"), F.lit("not_payload"))
               .when(~F.col("_is_object"), F.lit("bad_json"))
               .when(F.col("meta").isNull(), F.lit("no_meta"))
@@ -104,10 +95,19 @@ def parse_files(payloads: DataFrame) -> DataFrame:
         "file_reason", "scheme_code",
         *[F.col("meta").getField(f).alias(f) for f in META_FIELDS],
         F.when(F.col("file_reason").isNull(), F.col("elements")).alias("elements"),
-        F.when(F.col("file_reason").isNotNull(), F.col("body")).alias("rejected_body"),
+        F.when(F.col("file_reason").isNotNull() | _unreal_name_day(), F.col("body")).alias("rejected_body"),
     ))
 
 
+def _parse_element(text: Column) -> Column:
+    parsed = F.from_json(text, _ELEMENT)
+    return F.struct(parsed["date"].alias("date"), parsed["nav"].alias("nav"), F.coalesce(text, F.lit("null")).alias("_text"))
+
+
+def _unreal_name_day() -> Column:
+    return (F.col("kind") == "live") & F.col("name_date").isNull()
+
+
 def parse_once(df: DataFrame) -> DataFrame:
     """Emit each row through a one-row generator, so parsing runs once per file.
 
@@ -136,7 +136,7 @@ def explode_elements(files: DataFrame) -> DataFrame:
         "payload_id", "file_name", "landed_at", "kind", "name_date", "scheme_code", *META_FIELDS, "pos",
         nav_date.alias("nav_date"), nav.alias("nav"),
         F.when(nav_date.isNull(), F.lit(BAD_DATE)).when(nav.isNull(), F.lit(BAD_NAV)).alias("element_reason"),
-        F.to_json("e").alias("raw"))
+        F.coalesce("e._text", F.to_json("e"), F.lit("null")).alias("raw"))
 
 
 def with_fetch_day(elements: DataFrame, live_day_fallback: bool = False) -> DataFrame:
@@ -156,18 +156,16 @@ def accepted_rows(elements: DataFrame) -> DataFrame:
 
 
 def file_rejects(files: DataFrame) -> DataFrame:
-    """Rejects for whole files, excluding non-payload files (which are ignored)."""
-    return files.where(F.col("file_reason").isNotNull() & (F.col("file_reason") != "not_payload")).select(
-        F.lit("file").alias("source"), "payload_id", "scheme_code",
-        F.col("rejected_body").alias("raw"), F.col("file_reason").alias("reason"))
+    """Rejects for whole files, live files without a real name day included; non-payload files are ignored."""
+    reason = F.coalesce("file_reason", F.when(_unreal_name_day(), F.lit(BAD_NAME_DATE)))
+    return files.where(reason.isNotNull() & (reason != "not_payload")).select(
+        F.lit("file").alias("source"), "payload_id", "scheme_code", F.col("rejected_body").alias("raw"), reason.alias("reason"))
 
 
 def element_rejects(elements: DataFrame) -> DataFrame:
-    """Rejects for single elements, and for every element of a live file without a real name day."""
-    reason = F.coalesce(
-        F.when(F.col("fetched_on").isNull(), F.lit(BAD_NAME_DATE)), F.col("element_reason"))
-    return elements.where(reason.isNotNull()).select(
-        F.lit("element").alias("source"), "payload_id", "scheme_code", "raw", reason.alias("reason"))
+    """Rejects for single elements of the files that weren't rejected as a whole."""
+    return elements.where(F.col("element_reason").isNotNull() & F.col("fetched_on").isNotNull()).select(
+        F.lit("element").alias("source"), "payload_id", "scheme_code", "raw", F.col("element_reason").alias("reason"))
 
 
 def has_accepted_element(files: DataFrame):

@@ -49,8 +49,8 @@ def refresh_catalog_snapshot(spark: SparkSession, pages: DataFrame, path: str) -
 def register_tables(spark: SparkSession, root: str, database: str = "navlake") -> DataFrame:
     """Create the database and register the stored tables so they can be queried by name.
 
-    Idempotent: existing objects are kept. Returns each registered table
-    with its row count, read through the catalogue.
+    Idempotent; tables registered for another folder are pointed to ``root``.
+    Returns each registered table with its row count, read through the catalogue.
     """
     location = f"{work_root(spark)}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT 'Fund NAV tables' LOCATION '{location}'")
@@ -59,6 +59,7 @@ def register_tables(spark: SparkSession, root: str, database: str = "navlake") -
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TABLES[name].fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
                   f"LOCATION '{table_path(root, name)}'")
+        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{table_path(root, name)}'")
     counts = [spark.table(f"{database}.{n}").agg(F.count("*").alias("rows")).select(
         F.lit(n).alias("table_name"), "rows") for n in names]
     out = counts[0]

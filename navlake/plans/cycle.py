@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navlake import schemas
 from navlake.functions.dates import date_lit
@@ -13,8 +14,12 @@ from navlake.plans.catalog import refresh_catalog_snapshot
 from navlake.plans.crawl import pending_groups, plan_tasks, write_plan
 from navlake.plans.loading import load_payloads, read_nav_table
 from navlake.sinks.bucketed import BUCKET, read_bucketed
-from navlake.sources import tasks as T
-from navlake.sources.fetch import fetch_targets, land_fetches
+from navlake.sources.fetch import fetch_targets, land_fetches, landed_payloads
+from navlake.sources.tables import read_if_stored
+from navlake.sources.tasks import task_kind, task_targets
+
+_PLAN = T.StructType([T.StructField("scheme_code", T.LongType()), T.StructField("crawl_historical", T.BooleanType()),
+                      T.StructField("run_date", T.DateType())])
 
 
 def plan_to_tasks(plan: DataFrame, run_date) -> DataFrame:
@@ -49,26 +54,40 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
         write_plan(plan_tasks(catalogue, status_log.unionByName(stored_status)), f"{folder}/crawl_plan", run_date)
         stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
     tasks = plan_to_tasks(stored_plan.select("scheme_code", "crawl_historical"), run_date)
-    try:
-        earlier = spark.read.parquet(f"{folder}/fetch/attempts")
-    except Exception:  # first run: nothing fetched yet
-        earlier = spark.createDataFrame([], schemas.FETCH_RESULT)
-    attempts = earlier.select(F.xxhash64("task_id", "attempted_at").alias("attempt_id"),
+    attempts = _attempts(spark, folder).select(F.xxhash64("task_id", "attempted_at").alias("attempt_id"),
                               "task_id", "attempted_at", "http_status", "error")
     pending = pending_groups(tasks, attempts).select("run_date", "scheme_code", "kind")
-    todo = (tasks.withColumn("kind", T.task_kind())
+    todo = (tasks.withColumn("kind", task_kind())
             .join(pending, ["run_date", "scheme_code", "kind"], "left_semi"))
-    targets = T.task_targets(todo, run_date)
+    targets = task_targets(todo, run_date)
     results = fetch_targets(targets, transport, concurrency, threads, fetched_on=run_date)
-    _, landed = land_fetches(results, f"{folder}/fetch")
-    load_payloads(spark, landed, folder, buckets=buckets)
+    land_fetches(results, f"{folder}/fetch")
+    load_landed(spark, folder, buckets)
     return read_nav_table(spark, f"{folder}/nav_history")
 
 
+_RUN = T.StructField("run", T.StringType())
+
+
+def _attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_if_stored(spark, f"{folder}/fetch/attempts", T.StructType([*schemas.FETCH_RESULT.fields, _RUN]))
+
+
+def load_landed(spark: SparkSession, folder: str, buckets: int = 64) -> None:
+    """Load the payloads of every fetch run that isn't marked as loaded, then mark them.
+
+    A cycle stopped before that mark leaves its payloads to the next one;
+    loading a payload twice gives the same tables.
+    """
+    loaded = read_if_stored(spark, f"{folder}/fetch/loaded", T.StructType([_RUN]))
+    waiting = _attempts(spark, folder).join(loaded, "run", "left_anti")
+    runs = sorted(r["run"] for r in waiting.select("run").distinct().collect())
+    if runs:
+        load_payloads(spark, landed_payloads(waiting), folder, batch_id=runs[-1], buckets=buckets)
+        spark.createDataFrame([(r,) for r in runs], T.StructType([_RUN])).write.mode("append").parquet(f"{folder}/fetch/loaded")
+
+
 def _day_plan(spark: SparkSession, path: str, run_date) -> DataFrame | None:
     """The stored plan of ``run_date``, or None when that day has not been planned."""
-    try:
-        plan = spark.read.parquet(path).where(F.col("run_date") == date_lit(run_date))
-    except Exception:  # no plan has been stored yet
-        return None
+    plan = read_if_stored(spark, path, _PLAN).where(F.col("run_date") == date_lit(run_date))
     return plan if plan.limit(1).count() > 0 else None

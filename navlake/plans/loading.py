@@ -28,8 +28,9 @@ def stage_files(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFr
     lineage is cut at a durable, shared location. Bodies are kept only for
     rejected files.
     """
-    P.parse_files(spread(payloads)).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    files = P.parse_files(spread(payloads))
+    files.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(files.schema).parquet(folder)
 
 
 def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_id: str | None = None,
@@ -264,8 +265,7 @@ def nav_table_schema(load_order: tuple[str, ...] = ("fetched_on",)) -> T.StructT
 
 def read_nav_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored NAV table as one row per scheme and date."""
-    stored = spark.read.parquet(path)
-    return pick_loaded(stored.select("scheme_code", "nav_date", "nav", "kind", "fetched_on"))
+    return pick_loaded(read_bucketed(spark, path, schemas.NAV_HISTORY).drop(BUCKET))
 
 
 MERGE_NAV_HISTORY_SQL = """

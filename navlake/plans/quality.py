@@ -242,13 +242,12 @@ SELECT * FROM j WHERE (loaded AND history_rows = 0) OR (NOT loaded AND history_r
 
 def loads_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Volume loaded per load day: rows, schemes, history and live rows, full loads."""
-    nav = _nav(spark, root)
-    hist = F.col("kind") == "history"
-    return nav.groupBy("fetched_on").agg(
-        F.count("*").alias("rows"), F.count_distinct("scheme_code").alias("schemes"),
-        F.count(F.when(hist, 1)).alias("history_rows"),
-        F.count(F.when(F.col("kind") == "live", 1)).alias("live_rows"),
-        F.count_distinct(F.when(hist, F.col("scheme_code"))).alias("full_loads"))
+    by_scheme = _nav(spark, root).groupBy("fetched_on", "scheme_code").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("kind") == "history").alias("history_rows"),
+        F.count_if(F.col("kind") == "live").alias("live_rows"))
+    return by_scheme.groupBy("fetched_on").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("schemes"), F.sum("history_rows").alias("history_rows"),
+        F.sum("live_rows").alias("live_rows"), F.count_if(F.col("history_rows") > 0).alias("full_loads"))
 
 
 LOADS_PER_DAY_SQL = """

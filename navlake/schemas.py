@@ -76,7 +76,18 @@ FETCH_RESULT = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+METADATA_LOADS = T.StructType([
+    T.StructField("load_id", T.LongType()),
+    T.StructField("scheme_code", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("fund_house", T.StringType()),
+    T.StructField("scheme_type", T.StringType()),
+    T.StructField("scheme_category", T.StringType()),
+    T.StructField("scheme_name", T.StringType()),
+])
+
 TABLES = {
+    "metadata_loads": METADATA_LOADS,
     "schemes": SCHEMES,
     "scheme_metadata": SCHEME_METADATA,
     "historical_data_status": LOAD_STATUS,

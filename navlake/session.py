@@ -40,8 +40,9 @@ def build_session(app_name: str = "navlake", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a fresh private folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. A local session without one
+    gets a fresh private folder; on a cluster, whose machines don't share such
+    a folder, the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if sc.master.startswith("local-cluster") or not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="navlake-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

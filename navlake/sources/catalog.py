@@ -24,7 +24,8 @@ def parse_catalog_pages(pages: DataFrame) -> DataFrame:
     Items keep each element's raw JSON text so a bad element cannot hide
     the others.
     """
-    items = F.when(F.col("body").rlike(r"^\s*\["), F.from_json("body", _ITEMS))
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    items = F.when(F.col("body").rlike(r"^\s*\[") & alone, F.from_json("body", _ITEMS))
     return pages.select(F.monotonically_increasing_id().alias("page"),
                         ((F.col("http_status") == 200) & items.isNotNull()).alias("usable"),
                         items.alias("items"))

@@ -63,9 +63,11 @@ class HttpTransport:
 
 
 def _fetch_partition(transport, threads: int, fetched_on: dt.date | None):
+    chunk = 16 * threads  # answers held at once
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
+            for batch in (b.iloc[at:at + chunk] for b in batches for at in range(0, len(b), chunk)):
                 def one(row):
                     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     try:
@@ -98,6 +100,13 @@ def fetch_targets(targets: DataFrame, transport, concurrency: int = 8, threads:
     return spread.mapInPandas(_fetch_partition(transport, threads, day), FETCH_RESULT)
 
 
+def landed_payloads(attempts: DataFrame) -> DataFrame:
+    """The payload file of every successful attempt."""
+    return (attempts.where(F.col("http_status") == 200)
+            .select(F.xxhash64("task_id", "attempted_at", "request_path").alias("payload_id"),
+                    "file_name", F.col("attempted_at").alias("landed_at"), "body"))
+
+
 def land_fetches(results: DataFrame, folder: str, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Persist one run's fetch results once: every attempt, and each successful body as a landed file.
 
@@ -112,8 +121,6 @@ def land_fetches(results: DataFrame, folder: str, run_id: str | None = None) ->
     attempts_path, landed_path = f"{folder}/attempts/run={run}", f"{folder}/landed/run={run}"
     results.write.mode("overwrite").parquet(attempts_path)
     attempts = spark.read.parquet(attempts_path)
-    landed = (attempts.where(F.col("http_status") == 200)
-              .select(F.xxhash64("task_id", "attempted_at", "request_path").alias("payload_id"),
-                      "file_name", F.col("attempted_at").alias("landed_at"), "body"))
+    landed = landed_payloads(attempts)
     landed.write.mode("overwrite").parquet(landed_path)
     return attempts, spark.read.parquet(landed_path)

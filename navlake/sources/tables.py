@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(cols)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder that may not exist yet; only a missing path reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def utc_instant(wall_clock: Column) -> Column:
     """A time-zone-free timestamp, read as a UTC wall clock, as an instant.
 
