@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -60,19 +62,25 @@ def novelty(text: str, start: int, end: int) -> float:
 
 def novel_spans(text: str, found: list[tuple[int, int, int]], least: float = 0.8) -> list[tuple[int, int, int]]:
     """Strings of letters and digits within NEARBY characters after a sensitive word that nothing around explains."""
-    lower, spans, taken = text.lower(), {}, sorted(found)
+    lower, words = text.lower(), []
     if not any(word in lower for word in SENSITIVE):
         return []
-    for word in SENSITIVE_PATTERN.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + NEARBY:
-                break
-            start, end = m.span()
-            mixed = re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and start not in spans and not any(s < end and start < e for s, _, e in taken):
-                if novelty(text, start, end) >= least:
-                    spans[start] = (start, 3, end)
-    return list(spans.values())
+
+    def blank(word: re.Match) -> str:
+        words.append(word.end())
+        return " " * len(word[0])
+
+    others, spans = SENSITIVE_PATTERN.sub(blank, text), []
+    starts = sorted(start for start, _, _ in found)
+    reach = list(accumulate((end for _, _, end in sorted(found)), max))
+    for m in CANDIDATE.finditer(others):
+        start, end = m.span()
+        before, earlier = bisect_right(words, start), bisect_left(starts, end)
+        if not before or start - words[before - 1] > NEARBY or (earlier and reach[earlier - 1] > start):
+            continue
+        if re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0]) and novelty(text, start, end) >= least:
+            spans.append((start, 3, end))
+    return spans
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

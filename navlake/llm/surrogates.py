@@ -10,6 +10,8 @@ meet each other, or an entity that occurs in the texts, are drawn again until al
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from navlake.llm.staging import staged
 from navlake.sources.tables import table_path
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 CARD = r"(?<![\d+])\d{4}(?:[ -]?\d{4}){3}(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
@@ -71,12 +73,18 @@ def _name(identity: Column, digest: Column, turn: Column) -> Column:
             .when(woman, of("latin", "woman")).otherwise(of("latin", "man")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if ``use`` needs it for every character of a text."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _redrawn(text: Column, digest: Column) -> Column:
     """``text`` with other letters and digits in the same places; what goes beyond the digest repeats it."""
-    letters, digits = F.translate(digest, "0123456789abcdef", LETTERS), F.translate(digest, "abcdef", "246813")
+    pool = F.struct(F.translate(digest, "0123456789abcdef", LETTERS).alias("letters"), F.translate(digest, "abcdef", "246813").alias("digits"))
     place = lambda i: i % 64 + 1
-    return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(digits, place(i), F.lit(1)))
-                                    .when(c.rlike("^[a-z]$"), F.substr(letters, place(i), F.lit(1))).otherwise(c)), "")
+    return _once(pool, lambda p: F.array_join(F.transform(
+        F.split(text, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(p["digits"], place(i), F.lit(1)))
+        .when(c.rlike("^[a-z]$"), F.substr(p["letters"], place(i), F.lit(1))).otherwise(c)), ""))
 
 
 def _surrogate(kind: Column, identity: Column, turn: Column, key: str) -> Column:
@@ -114,35 +122,35 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the format of ``match``."""
-    digits = F.regexp_replace(surrogate, r"\D", "")
     nth = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i + 1), r"\D", ""))
-    number = F.array_join(F.transform(F.split(match, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(digits, nth(i), F.lit(1))).otherwise(c)), "")
+    number = _once(F.regexp_replace(surrogate, r"\D", ""), lambda digits: F.array_join(F.transform(
+        F.split(match, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(digits, nth(i), F.lit(1))).otherwise(c)), ""))
     title = F.regexp_extract(match, rf"^(?:{WOMEN}|{MEN})\.? ", 0)
     address = F.when(match == F.upper(match), F.upper(surrogate)).otherwise(surrogate)
     return F.when(kind == "person", F.concat(title, surrogate)).when(kind.isin("email", "ip"), address).otherwise(number)
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` (doc_id, text and any others) with personal data in text replaced, and n_entities.
+    """``docs`` (text and any others) with personal data in text replaced, and n_entities.
 
     ``n_entities`` counts replaced places. Null texts stay null and texts
-    without personal data stay as they are. Rows with one doc_id, or none,
-    may share replacements, which are the same everywhere. A column named n_entities is replaced.
+    without personal data stay as they are. Replacements are looked up by the
+    text's hash, so ids may be missing or repeated. A column named n_entities is replaced.
     """
     docs = docs.drop("n_entities")
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    found = docs.select("doc_id", F.explode(F.array_distinct(matches)).alias("match")).withColumn("kind", _kind(F.col("match")))
+    found = docs.select(F.xxhash64("text").alias("_hash"), F.explode(F.array_distinct(matches)).alias("match")).withColumn("kind", _kind(F.col("match")))
     found = staged(found.withColumn("identity", _identity(F.col("match"), F.col("kind"))), "entities")
     surrogates = _distinct_surrogates(found.select("kind", "identity").distinct(), key)
     replaced = (found.join(surrogates, ["kind", "identity"])
-                .select(F.col("doc_id").alias("_doc"), F.struct("match", _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
-                .groupBy("_doc").agg(F.map_from_entries(F.collect_set("pair")).alias("_new")))
+                .select("_hash", F.struct("match", _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
+                .groupBy("_hash").agg(F.map_from_entries(F.collect_set("pair")).alias("_new")))
     pieces = F.zip_with(F.split("text", ENTITY, -1), matches,
                         lambda piece, match: F.concat(piece, F.coalesce(F.element_at("_new", match), F.lit(""))))
-    joined = docs.join(replaced, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    joined = docs.join(replaced, F.xxhash64("text") == F.col("_hash"), "left")
     changed = F.col("_new").isNotNull() & F.col("text").isNotNull()
     return (joined.withColumn("n_entities", F.when(changed, F.size(matches)).otherwise(0))
-            .withColumn("text", F.when(changed, F.array_join(pieces, "")).otherwise(F.col("text"))).drop("_doc", "_new"))
+            .withColumn("text", F.when(changed, F.array_join(pieces, "")).otherwise(F.col("text"))).drop("_hash", "_new"))
 
 
 def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
