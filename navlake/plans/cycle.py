@@ -15,7 +15,7 @@ from navlake.plans.crawl import pending_groups, plan_tasks, write_plan
 from navlake.plans.loading import load_payloads, read_nav_table
 from navlake.sinks.bucketed import BUCKET, read_bucketed
 from navlake.sources.fetch import fetch_targets, land_fetches, landed_payloads
-from navlake.sources.tables import read_if_stored
+from navlake.sources.tables import read_if_stored, table_path
 from navlake.sources.tasks import task_kind, task_targets
 
 _PLAN = T.StructType([T.StructField("scheme_code", T.LongType()), T.StructField("crawl_historical", T.BooleanType()),
@@ -43,14 +43,16 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     5. Normalise the landed batch (rejects, metadata, status) and merge its
        rows into the bucketed NAV table, rewriting only touched buckets.
 
-    A second run of the same day resumes that day's stored plan, finds its
+    The tables are named as the analysis jobs expect, so ``folder`` can be the
+    ``root`` of any of them. A second run of the same day resumes that day's stored plan, finds its
     earlier successes and fetches only what is still pending.
     """
     run_date = run_date or dt.date.today().isoformat()
     catalogue = refresh_catalog_snapshot(spark, catalogue_pages, f"{folder}/schemes")
+    catalogue.write.mode("overwrite").parquet(table_path(folder, "schemes"))
     stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
     if stored_plan is None:
-        stored_status = read_bucketed(spark, f"{folder}/historical_data_status", schemas.LOAD_STATUS).drop(BUCKET)
+        stored_status = read_bucketed(spark, table_path(folder, "historical_data_status"), schemas.LOAD_STATUS).drop(BUCKET)
         write_plan(plan_tasks(catalogue, status_log.unionByName(stored_status)), f"{folder}/crawl_plan", run_date)
         stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
     tasks = plan_to_tasks(stored_plan.select("scheme_code", "crawl_historical"), run_date)
@@ -63,7 +65,7 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     results = fetch_targets(targets, transport, concurrency, threads, fetched_on=run_date)
     land_fetches(results, f"{folder}/fetch")
     load_landed(spark, folder, buckets)
-    return read_nav_table(spark, f"{folder}/nav_history")
+    return read_nav_table(spark, table_path(folder, "nav_history"))
 
 
 _RUN = T.StructField("run", T.StringType())

@@ -15,7 +15,7 @@ from navlake.operators.partitioning import spread
 from navlake.operators.resolve import load_candidates, pick_loaded
 from navlake.session import fresh_folder
 from navlake.sinks.bucketed import BUCKET, merge_buckets, read_bucketed
-from navlake.sources.tables import read_table
+from navlake.sources.tables import read_table, table_path
 
 NAV_COLUMNS = ["payload_id", "scheme_code", "nav_date", "nav", "kind", "fetched_on"]
 
@@ -52,13 +52,13 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_i
     rejects.write.mode("overwrite").parquet(f"{tables}/rejects/batch={batch}")
     rows = P.accepted_rows(elements).select(*NAV_COLUMNS, "landed_at")
     if merge_nav:
-        merge_nav_rows(spark, f"{tables}/nav_history", rows, buckets, LANDING_ORDER)
+        merge_nav_rows(spark, table_path(tables, "nav_history"), rows, buckets, LANDING_ORDER)
     history = P.loaded_history_files(files)
     # metadata and status hold one small row per scheme: fewer buckets suffice
     small = max(4, buckets // 4)
-    upsert_metadata(spark, f"{tables}/scheme_metadata", P.newest_metadata(history), small)
+    upsert_metadata(spark, table_path(tables, "scheme_metadata"), P.newest_metadata(history), small)
     loaded = history.select("scheme_code", F.lit(True).alias("crawled_historical_data"))
-    record_status(spark, f"{tables}/historical_data_status", loaded, small)
+    record_status(spark, table_path(tables, "historical_data_status"), loaded, small)
     return rows
 
 

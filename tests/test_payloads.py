@@ -59,9 +59,9 @@ def test_load_writes_rows_rejects_metadata_and_status(spark, scratch):
     reasons = sorted((r.payload_id, r.reason) for r in rejects.collect())
     assert reasons == [(1, "bad_date"), (1, "bad_nav"), (1, "bad_nav"), (3, "no_data"), (4, "bad_json"),
                        (7, "bad_code"), (8, "no_meta"), (9, "bad_json"), (10, "bad_name_date")]
-    meta = spark.read.parquet(f"{scratch}/scheme_metadata").collect()
+    meta = spark.read.parquet(f"{scratch}/scheme_metadata.parquet").collect()
     assert sorted(r.scheme_code for r in meta) == [1, 5]
-    status = spark.read.parquet(f"{scratch}/historical_data_status").collect()
+    status = spark.read.parquet(f"{scratch}/historical_data_status.parquet").collect()
     assert sorted((r.scheme_code, r.crawled_historical_data) for r in status) == [(1, True), (5, True)]
 
 
@@ -74,9 +74,9 @@ def test_accepted_plus_rejected_elements_equal_all_elements(spark):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     load_payloads(spark, _payloads(spark), scratch, batch_id="b1", buckets=4)
-    first = sorted(spark.read.parquet(f"{scratch}/nav_history").drop("bucket").collect())
+    first = sorted(spark.read.parquet(f"{scratch}/nav_history.parquet").drop("bucket").collect())
     load_payloads(spark, _payloads(spark), scratch, batch_id="b1", buckets=4)
-    again = sorted(spark.read.parquet(f"{scratch}/nav_history").drop("bucket").collect())
+    again = sorted(spark.read.parquet(f"{scratch}/nav_history.parquet").drop("bucket").collect())
     assert first == again
 
 
