@@ -10,6 +10,8 @@ object is parsed again element by element, so that it costs only that element.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,6 +170,18 @@ def element_rejects(elements: DataFrame) -> DataFrame:
         F.lit("element").alias("source"), "payload_id", "scheme_code", "raw", F.col("element_reason").alias("reason"))
 
 
+def reject_counts() -> Column:
+    """A parsed file's (reason, elements) entries: its own reason with 0 elements, or one for each reason of its elements."""
+    def of_elements(reason: str, refused: Callable[[Column], Column]) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.size(F.filter("elements", refused)).cast("long").alias("elements"))
+
+    bad_date = of_elements(BAD_DATE, lambda e: parse_nav_date(e["date"]).isNull())
+    bad_nav = of_elements(BAD_NAV, lambda e: parse_nav_date(e["date"]).isNotNull() & parse_nav(e["nav"]).isNull())
+    whole = F.struct(F.col("file_reason").alias("reason"), F.lit(0).cast("long").alias("elements"))
+    return (F.when(F.col("file_reason").isNotNull(), F.array(whole))
+            .otherwise(F.filter(F.array(bad_date, bad_nav), lambda r: r["elements"] > 0)))
+
+
 def has_accepted_element(files: DataFrame):
     """True for a file that passed the file checks and has at least one good element.
 

@@ -289,14 +289,11 @@ SELECT scheme_code, nav_date, nav, kind, fetched_on FROM (
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Rejected files and elements per reason, for loader data-quality monitoring."""
-    files = P.parse_files(spread(read_table(spark, root, "nav_payloads"))).drop("rejected_body")
-    file_level = (files.where(F.col("file_reason").isNotNull())
-                  .groupBy(F.col("file_reason").alias("reason"))
-                  .agg(F.count("*").alias("files"), F.lit(0).cast("long").alias("elements")))
-    el = P.explode_elements(files).where(F.col("element_reason").isNotNull())
-    element_level = (el.groupBy(F.col("element_reason").alias("reason"))
-                     .agg(F.count_distinct("payload_id").alias("files"), F.count("*").alias("elements")))
-    return file_level.unionByName(element_level)
+    files = P.parse_files(spread(read_table(spark, root, "nav_payloads")))
+    of_element = F.col("reason").isin(P.BAD_DATE, P.BAD_NAV)
+    return (files.select("payload_id", F.inline(P.reject_counts())).groupBy("reason")
+            .agg(F.when(of_element, F.count_distinct("payload_id")).otherwise(F.count("*")).alias("files"),
+                 F.sum("elements").alias("elements")))
 
 
 REJECTS_BY_REASON_SQL = "WITH " + _PAYLOAD_SQL_CTE + """

@@ -18,6 +18,7 @@ from navlake.functions.text import squash_spaces
 from navlake.operators import series as S
 from navlake.operators.resolve import resolve_nav
 from navlake.plans import REPORT_DATE
+from navlake.session import fresh_folder
 from navlake.sources.tables import read_table
 
 
@@ -111,6 +112,11 @@ def cluster_schemes(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 
 
 def scheme_return_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Clusters of schemes with similar risk and return over the last three years."""
-    feats = return_features(resolve_nav(read_table(spark, root, "nav_history")))
-    return cluster_schemes(feats, k).drop("features")
+    """Clusters of schemes with similar risk and return over the last three years.
+
+    The features, one row per scheme, are stored first, as scaling, clustering
+    and the result each read them.
+    """
+    folder = fresh_folder(spark, "return-features")
+    return_features(resolve_nav(read_table(spark, root, "nav_history"))).write.parquet(folder)
+    return cluster_schemes(spark.read.parquet(folder), k).drop("features")

@@ -256,22 +256,18 @@ def sip_xirr(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int = FIVE
              installment: float = 1000.0) -> DataFrame:
     """Annualised return (XIRR) of a monthly investment plan in each scheme over the window.
 
-    The month's first resolved row is found by one aggregation per
+    The month's first and last resolved rows are found by one aggregation per
     (scheme, month); flows are then gathered per scheme (at most one per
     month of the window) and solved by an Arrow-batched pandas UDF.
     """
-    r = _resolved(spark, root)
-    end = date_lit(as_of)
-    inside = r.where((F.col("nav_date") >= lookback_cutoff(as_of, days)) & (F.col("nav_date") <= end))
-    first = (inside.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month"))
-             .agg(F.min("nav_date").alias("d"), F.min_by("nav", "nav_date").alias("nav"))
-             .where(F.col("nav") > 0))
-    buys = first.groupBy("scheme_code").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("d"), (F.lit(installment) / F.col("nav")).alias("units"))))
-        .alias("buys"))
-    last = (r.where(F.col("nav_date") <= end).groupBy("scheme_code")
-            .agg(F.struct(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav")).alias("t")))
-    j = buys.where(F.size("buys") >= 2).join(last, "scheme_code")
+    inside = _resolved(spark, root).where((F.col("nav_date") >= lookback_cutoff(as_of, days)) & (F.col("nav_date") <= date_lit(as_of)))
+    months = (inside.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month"))
+              .agg(F.min("nav_date").alias("d"), F.min_by("nav", "nav_date").alias("nav"),
+                   F.max("nav_date").alias("last_date"), F.max_by("nav", "nav_date").alias("last_nav")))
+    buy = F.when(F.col("nav") > 0, F.struct(F.col("d"), (F.lit(installment) / F.col("nav")).alias("units")))
+    j = months.groupBy("scheme_code").agg(
+        F.sort_array(F.collect_list(buy)).alias("buys"),
+        F.max(F.struct(F.col("last_date").alias("nav_date"), F.col("last_nav").alias("nav"))).alias("t")).where(F.size("buys") >= 2)
     d0 = F.col("buys")[0]["d"]
     offsets = F.transform("buys", lambda b: F.datediff(b["d"], d0).cast("double"))
     amounts = F.transform("buys", lambda b: F.lit(-installment))
