@@ -11,6 +11,8 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,20 +70,17 @@ def _number(uri: str | None) -> int | None:
     return int(digits) if digits else None
 
 
-def parse_archive(data: bytes) -> Iterator[dict]:
-    """The records of one uncompressed archive, read by their Content-Length."""
-    at = 0
-    while at < len(data):
-        body = data.index(END.encode(), at) + len(END)
-        lines = data[at:body].decode().split("\r\n")
-        header = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:] if line)}
-        end = body + int(header["content-length"])
-        payload = data.index(END.encode(), body) + len(END)
+def parse_archive(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one uncompressed archive, read one at a time by their Content-Length."""
+    while archive.readline():  # the version
+        lines = iter(lambda: archive.readline().decode().rstrip("\r\n"), "")
+        header = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
+        block = archive.read(int(header["content-length"]))
+        archive.read(len(END))
         revisit = header["warc-type"] == "revisit"
         yield {"page_id": _number(header["warc-record-id"]), "url": header.get("warc-target-uri"),
                "record_type": header["warc-type"], "refers_to": _number(header.get("warc-refers-to")),
-               "payload": None if revisit else data[payload:end]}
-        at = end + len(END)
+               "payload": None if revisit else block.partition(END.encode())[2]}
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
-                for record in parse_archive(gzip.decompress(content.as_py())):
+                for record in parse_archive(gzip.open(BytesIO(content.as_py()))):
                     rows.append(record)
                     size += len(record["payload"] or b"")
                     if size > BATCH_BYTES:
