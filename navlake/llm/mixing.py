@@ -9,7 +9,8 @@ The running sum of words in key order is computed in two levels: keys fall
 into bins, bins get their sums from an aggregate, and rows are only ordered
 within a bin. The number of bins grows with the square root of the rows, so
 neither a bin nor the table of bins becomes large, even for a source that holds
-most of the rows.
+most of the rows. Keys of low quality are larger; bins are spaced so that rows of
+any one quality still spread over them.
 """
 
 from __future__ import annotations
@@ -22,11 +23,19 @@ from pyspark.sql import functions as F
 from navlake.llm.words import WORD_PATTERN
 from navlake.sources.tables import table_path
 
+LEAST_QUALITY = 0.05
+
 
 def text_quality(text: Column) -> Column:
-    """The share of letters among a text's characters, 0.05 at least."""
+    """The share of letters among a text's characters, LEAST_QUALITY at least."""
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
+    return F.greatest(F.lit(LEAST_QUALITY), F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
+
+
+def _evenly(key: Column) -> Column:
+    """A rising function of ``key`` onto 0 to 1 that is nearly uniform for exponential keys of any quality."""
+    rates = [LEAST_QUALITY * 2 ** k for k in range(5)]
+    return sum((1 - F.exp(key * -rate) for rate in rates), F.lit(0.0)) / len(rates)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -52,6 +61,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .drop("_weight", "_cap", "_level", "_free"))
 
 
+def keyed(docs: DataFrame, seed: int, bins: int) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with the _key that orders the draw, and the _bin it falls into."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
+    return (docs.withColumn("_key", -F.log(uniform) / text_quality(F.col("text")))
+            .withColumn("_bin", F.floor(_evenly(F.col("_key")) * bins)))
+
+
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
           seed: int = 1) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) with size, source_size, target and copies.
@@ -62,12 +78,9 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float
     Repeated rows have equal keys and are drawn one after the other. Columns
     with the added names are replaced.
     """
-    bins = isqrt(docs.count()) + 1
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    docs = (docs.drop("size", "source_size", "target", "copies")
-            .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long"))
-            .withColumn("_key", -F.log(uniform) / text_quality(F.col("text")))
-            .withColumn("_bin", F.floor((1 - F.exp(-F.col("_key"))) * bins)))
+    sized = (docs.drop("size", "source_size", "target", "copies")
+             .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")))
+    docs = keyed(sized, seed, bins=isqrt(docs.count()) + 1)
     filled = docs.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
     targets = source_targets(filled.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share, most)
     ahead = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
