@@ -33,7 +33,8 @@ SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY, FOOTER = "<III", "<IBI"  # packed, plain size, checksum; frames, flags, magic number
 NO_ID = np.iinfo(np.int64).min
 CACHED_WORDS = 1_000_000
-WORD_AND_MARKS, PLAIN = re.compile(r"(.*[^\W_İ])([.,!?;:]+)", re.S), re.compile(rb"[a-z]+")
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[]^`{|}~"
+LETTERS_BELOW = 0x530  # Latin, Greek and Cyrillic; letters beyond may be joined by normalisation
 
 
 class TextEncoder:
@@ -41,7 +42,8 @@ class TextEncoder:
 
     Most tokenizers treat words between white space on their own, and many also
     punctuation after a word and the case of A-Z. Where samples show that,
-    each different word is encoded once and remembered.
+    each different word is encoded once and remembered. A word of letters that
+    the tokenizer only rewrites one by one goes straight to its model.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,8 +53,10 @@ class TextEncoder:
         parts = self._joined(probe)
         self.by_word = all(self._joined([space.join(probe)]) == parts for space in (" ", "\n", " \t "))
         self.any_case = self._joined(["TO Be É"]) == self._joined(["to be É"])
-        self.by_mark = all(self._joined([w + m]) == self._joined([w, m]) for w in ("to", "é", "it's", "7") for m in (".", ",", "?!", ":"))
-        self.plain = all(self._plain(w) == self._joined([w]) for w in ("to", "or", "tokenizer", "qxzjv"))
+        marks = [chr(m) for m in MARKS] + ["...", "?!", ").", "-$%"]
+        self.marks = MARKS if all(self._joined([w + m]) == self._joined([w, m]) for w in ("to", "é", "я") for m in marks) else b""
+        self.letters = self._rewritten_letters()
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)")
 
     def _joined(self, texts: list[str]) -> bytes:
         return b"".join(self._packed(texts))
@@ -61,25 +65,42 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in encoded]
 
-    def _plain(self, word: str) -> bytes:
-        """A word of a-z only, which needs no normalisation or splitting, straight through the model."""
-        ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+    def _rewritten_letters(self) -> dict[int, str]:
+        """What the model gets for each letter; empty if words aren't simply their letters in a row."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for end in (LETTERS_BELOW, 128):
+            self.letters = {}
+            for letter in filter(str.isalpha, map(chr, range(end))):
+                plain = normalizer.normalize_str(letter) if normalizer else letter
+                pieces = splitter.pre_tokenize_str(plain) if splitter else [(plain, None)]
+                if len(pieces) == 1:
+                    self.letters[ord(letter)] = pieces[0][0]
+            letters = [chr(c) for c in self.letters]
+            step = len(letters) // 7
+            mixed = ["".join(letters[k::step]) for k in range(step)] + ["".join(letters[k:k + 5]) for k in range(len(letters))]
+            if [self._direct(w) for w in mixed] == self._packed(mixed):
+                return self.letters
+        return {}
+
+    def _direct(self, word: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(word.translate(self.letters))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: list[bytes]) -> None:
-        known, split, new = self.known, {}, set()
+        known, rest = self.known, []
         for word in words:
-            match = WORD_AND_MARKS.fullmatch(word.decode()) if self.by_mark else None
-            if match:
-                split[word] = parts = [p.encode() for p in match.groups()]
-                new.update(p for p in parts if p not in known)
-            else:
-                new.add(word)
-        plain = {w for w in new if PLAIN.fullmatch(w)} if self.plain else set()
-        known.update((w, self._plain(w.decode())) for w in plain)
-        rest = list(new - plain)
+            stem = word.rstrip(self.marks) if self.marks else word
+            text, marks = stem.decode(), word[len(stem):]
+            if not self.plain.fullmatch(text):
+                rest.append(word)
+                continue
+            if stem not in known:
+                known[stem] = self._direct(text)
+            if marks:
+                if marks not in known:
+                    known[marks] = self._joined([marks.decode()])
+                known[word] = known[stem] + known[marks]
         known.update(zip(rest, self._packed([w.decode() for w in rest])))
-        known.update((word, known[a] + known[b]) for word, (a, b) in split.items())
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
@@ -87,7 +108,9 @@ class TextEncoder:
                 yield self._joined([text or ""])
                 continue
             data = (text or "").encode()
-            words = (data.lower() if self.any_case else data).split()
+            # An accent after a letter (UTF-8 lead bytes CC and CD) may join the small letter but not the capital.
+            any_case = self.any_case and b"\xCC" not in data and b"\xCD" not in data
+            words = (data.lower() if any_case else data).split()
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             if new := [w for w in set(words) if w not in self.known]:

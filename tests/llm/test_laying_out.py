@@ -6,9 +6,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from navlake.llm.mixing import mixed, source_targets
+from navlake.llm.mixing import keyed, mixed, source_targets
 from navlake.llm.sharding import Permutation, sharded
 from navlake.llm.token_files import TextEncoder, TokenFile, read_token_files, write_token_files
 from navlake.llm.warc import read_archives, write_archives
@@ -55,6 +56,13 @@ def test_mix_takes_whole_epochs_first(spark):
     assert mixed(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["word word", "1234 5678", None])  # of high, least and no quality
+def test_no_bin_gathers_texts_of_one_quality(spark, text):
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    bins = keyed(docs, seed=1, bins=100).groupBy("_bin").count()
+    assert bins.agg(F.max("count")).first()[0] < 12 * 200
+
+
 def test_archives_hold_equal_payloads_once(spark, scratch):
     long, ending = "<p>ä</p>" * 20, "x\r\n\r\nWARC/1.1\r\n\r\n" * 10
     pages = [(3, "http://a/\r\nx", long), (1, "http://b", long), (2, None, long), (4, "http://c", "short"), (5, "http://d", "short"),
@@ -77,7 +85,8 @@ def test_remembered_words_encode_as_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, plain = TextEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
     rng = np.random.default_rng(2)
-    parts = ["a", "B", "é", "É", "'s", "'", "_", ".", ",", "?!", "…", "7", "½", "İ", "ς", "́", " ", "\xa0", "\x1c", "\n", "\t ", "<|endoftext|>", "中"]
+    parts = ["a", "B", "é", "É", "'s", "'", "_", ".", ",", "?!", "…", "7", "½", "İ", "ς", "́", " ", "\xa0", "\x1c", "\n", "\t ", "<|endoftext|>", "中",
+             "Y", "\u030a", "ж", "Ж", "word", "$$$", "-", "ǅ", "ﬁ"]
     texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(3000)] + [None, ""]
     for text, got in zip(texts, encoder.encode(texts)):
         assert list(np.frombuffer(got, "<u4")) == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
