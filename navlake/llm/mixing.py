@@ -23,19 +23,11 @@ from pyspark.sql import functions as F
 from navlake.llm.words import WORD_PATTERN
 from navlake.sources.tables import table_path
 
-LEAST_QUALITY = 0.05
-
 
 def text_quality(text: Column) -> Column:
-    """The share of letters among a text's characters, LEAST_QUALITY at least."""
+    """The share of letters among a text's characters, 0.05 at least."""
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    return F.greatest(F.lit(LEAST_QUALITY), F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
-
-
-def _evenly(key: Column) -> Column:
-    """A rising function of ``key`` onto 0 to 1 that is nearly uniform for exponential keys of any quality."""
-    rates = [LEAST_QUALITY * 2 ** k for k in range(5)]
-    return sum((1 - F.exp(key * -rate) for rate in rates), F.lit(0.0)) / len(rates)
+    return F.greatest(F.lit(0.05), F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -62,10 +54,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def keyed(docs: DataFrame, seed: int, bins: int) -> DataFrame:
-    """``docs`` (doc_id, text and any others) with the _key that orders the draw, and the _bin it falls into."""
+    """``docs`` (doc_id, text and any others) with the _key that orders the draw, and the _bin it falls into.
+
+    Bins rise with keys. For exponential keys of any quality from 0.05 to 1, a
+    bin is expected to hold four times the average at most.
+    """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     return (docs.withColumn("_key", -F.log(uniform) / text_quality(F.col("text")))
-            .withColumn("_bin", F.floor(_evenly(F.col("_key")) * bins)))
+            .withColumn("_bin", F.floor((1 - 4 / (F.col("_key") + 4)) * bins)))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,

@@ -60,7 +60,7 @@ def test_mix_takes_whole_epochs_first(spark):
 def test_no_bin_gathers_texts_of_one_quality(spark, text):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
     bins = keyed(docs, seed=1, bins=100).groupBy("_bin").count()
-    assert bins.agg(F.max("count")).first()[0] < 12 * 200
+    assert bins.agg(F.max("count")).first()[0] < 6 * 200
 
 
 def test_archives_hold_equal_payloads_once(spark, scratch):
