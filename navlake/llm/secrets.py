@@ -3,8 +3,8 @@
 Passwords, keys and tokens in assignments, access key ids and long hexadecimal
 strings are found by pattern. Other strings near a sensitive word are measured:
 zstandard compresses each with a dictionary of common identifiers and the text
-around it. A string that costs nearly all its bytes even so is new information,
-as a secret is, and is reported as ``novel``.
+around it, less other copies of the string. A string that costs nearly all its
+bytes even so is new information, as a secret is, and is reported as ``novel``.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "apikey", "a
              "private key", "access key", "authorization", "bearer")
 SENSITIVE_PATTERN = re.compile("|".join(SENSITIVE), re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
 NEARBY, AROUND = 80, 4096
 # Names that are common in source code and configuration, against which candidates are compressed.
 IDENTIFIERS = """
@@ -52,9 +53,22 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def _around(text: str, start: int, end: int) -> str:
+    """The text on both sides of text[start:end], with other copies of that string and of its unbroken parts blanked."""
+    string, reach = text[start:end], AROUND + end - start
+    parts = set(UNBROKEN.findall(string))
+
+    def blanked(side: str) -> str:
+        side = side.replace(string, " " * len(string))
+        return UNBROKEN.sub(lambda m: " " * len(m[0]) if m[0] in parts else m[0], side)
+
+    # Copies keep their length and the sides are cut last, so that no copy is left in part at their ends.
+    return blanked(text[max(0, start - reach):start])[-AROUND:] + blanked(text[end:end + reach])[:AROUND]
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Marginal compressed bytes per byte of text[start:end], given common identifiers and the text around it."""
-    around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+    """Marginal compressed bytes per byte of text[start:end], given common identifiers and the other text around it."""
+    around = _around(text, start, end)
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
     return (len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))) / (end - start)
