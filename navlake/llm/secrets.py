@@ -5,15 +5,19 @@ strings are found by pattern. Other strings near a sensitive word are measured:
 zstandard compresses each with a dictionary of common identifiers and the text
 around it, less other copies of the string. A string that costs nearly all its
 bytes even so is new information, as a secret is, and is reported as ``novel``.
+Nearly all is what a random string of the same length and alphabet costs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +35,10 @@ SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "apikey", "a
 SENSITIVE_PATTERN = re.compile("|".join(SENSITIVE), re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
+LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]++={0,2})(?=(?:\s|\\[nr])*-----END)")
 NEARBY, AROUND = 80, 4096
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", ascii_uppercase + "234567", digits + ascii_uppercase,
+             digits + ascii_lowercase, digits + ascii_letters, digits + ascii_letters + "+/")
 # Names that are common in source code and configuration, against which candidates are compressed.
 IDENTIFIERS = """
 access_token refresh_token client_id client_secret authorization bearer username password private_key public_key
@@ -66,16 +73,37 @@ def _around(text: str, start: int, end: int) -> str:
     return blanked(text[max(0, start - reach):start])[-AROUND:] + blanked(text[end:end + reach])[:AROUND]
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Marginal compressed bytes per byte of text[start:end], given common identifiers and the other text around it."""
-    around = _around(text, start, end)
+def _cost(string: str, around: str) -> float:
+    """Marginal compressed bytes per byte of ``string``, given common identifiers and ``around``."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
-    return (len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))) / (end - start)
+    return (len(compressor.compress(string.encode())) - len(compressor.compress(b""))) / len(string)
 
 
-def novel_spans(text: str, found: list[tuple[int, int, int]], least: float = 0.8) -> list[tuple[int, int, int]]:
-    """Strings of letters and digits within NEARBY characters after a sensitive word that nothing around explains."""
+@lru_cache(4096)
+def _random_cost(alphabet: str, length: int) -> float:
+    """The least cost of some random strings; long ones cost less, as their letters are coded in fewer bits."""
+    rng = random.Random(length)
+    return min(_cost("".join(rng.choices(alphabet, k=length)), "") for _ in range(16))
+
+
+def is_novel(text: str, start: int, end: int, least: float = 0.8) -> bool:
+    """Whether text[start:end] costs ``least`` bytes per byte, or as much as a random string if that costs less."""
+    string = text[start:end]
+    cost = _cost(string, _around(text, start, end))
+    if cost >= least or len(string) < 48:
+        return cost >= least
+    value = set(string.rstrip("=").rpartition("=")[2])
+    alphabet = next((a for a in ALPHABETS if value <= set(a)), ALPHABETS[-1])
+    length = len(string) if len(string) <= 256 else min(4096, 1 << (len(string) - 1).bit_length())
+    return cost >= 0.95 * _random_cost(alphabet, length)
+
+
+def novel_spans(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Strings of letters and digits that nothing around explains, within NEARBY characters after a sensitive word or another secret.
+
+    So all lines of a long key are found, also a short last one before its end mark.
+    """
     lower, words = text.lower(), []
     if not any(word in lower for word in SENSITIVE):
         return []
@@ -84,16 +112,22 @@ def novel_spans(text: str, found: list[tuple[int, int, int]], least: float = 0.8
         words.append(word.end())
         return " " * len(word[0])
 
-    others, spans = SENSITIVE_PATTERN.sub(blank, text), []
+    others, spans, last = SENSITIVE_PATTERN.sub(blank, text), [], -NEARBY - 1
     starts = sorted(start for start, _, _ in found)
     reach = list(accumulate((end for _, _, end in sorted(found)), max))
     for m in CANDIDATE.finditer(others):
         start, end = m.span()
         before, earlier = bisect_right(words, start), bisect_left(starts, end)
-        if not before or start - words[before - 1] > NEARBY or (earlier and reach[earlier - 1] > start):
+        if start < last or start - max(last, words[before - 1] if before else last) > NEARBY:
             continue
-        if re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0]) and novelty(text, start, end) >= least:
+        if earlier and reach[earlier - 1] > start:
+            last = end
+        elif re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0]) and is_novel(text, start, end):
             spans.append((start, 3, end))
+            last = end
+            if rest := LAST_LINE.match(others, end):
+                spans.append((rest.start(1), 3, rest.end(1)))
+                last = rest.end(1)
     return spans
 
 
