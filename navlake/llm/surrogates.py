@@ -6,10 +6,16 @@ entity has the same surrogate everywhere. It keeps the entity's format: digits
 stay digits in their places, phone numbers keep their country, addresses their
 top-level domain, names their title's gender and their script. Surrogates that
 meet each other, or an entity that occurs in the texts, are drawn again until all differ.
+
+Every part of a name is an entity of its own, so that a full name and a surname
+alone still belong together. A text that names a person with a title has the
+parts of that name replaced wherever they stand as capitalised words, also where
+they mean something else.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +27,20 @@ from navlake.sources.tables import table_path
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
-CARD = r"(?<![\d+])\d{4}(?:[ -]?\d{4}){3}(?!\d)"
+CARD = r"(?<![\d+])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|3(?:0[0-5]|[68]\d)\d[ -]?\d{6}[ -]?\d{4})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
 MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
-PERSON = rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?"
+RANKS = "Dr|Prof"
+TITLE = rf"(?:{WOMEN}|{MEN})\.? (?:(?:{RANKS})\.? )*+"
+PARTICLES = r"(?:(?:von|vom|van|zu|zur|zum|und|der|den|ter|ten|de|del|della|di|da|do|dos|das|du|des|la|las|le|los|y|al|el|bin|ibn|ben) |[dl]['’])*+"
+# An initial with its dot, or a capitalised word of several letters, also with inner capitals.
+PART = (rf"(?<!\p{{L}})(?!(?:{WOMEN}|{MEN}|{RANKS})(?!\p{{L}}))"
+        r"(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)")
+NAME = rf"{PART}(?:(?:[ -]{PARTICLES}|(?<=\.)){PART})*+"
+PERSON = rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME}"
 ENTITY = "|".join((EMAIL, IP, CARD, PHONE, PERSON))
+ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
+CAPITALS = [[c for c in map(chr, range(*block)) if c.isupper()] for block in ((65, 91), (0xC0, 0x250), (0x370, 0x400), (0x400, 0x530))]
 
 FIRST_NAMES = {
     ("latin", "man"): ["Adam", "Anton", "Daniel", "David", "Felix", "Hugo", "Leon", "Lucas", "Martin", "Max", "Oscar", "Paul", "Robert", "Simon", "Thomas", "Victor"],
@@ -43,13 +58,17 @@ def _kind(match: Column) -> Column:
             .when(match.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "ip").when(match.rlike(rf"^(?:{CARD})$"), "card").otherwise("phone"))
 
 
-def _identity(match: Column, kind: Column) -> Column:
-    """The entity without its format: equal for all ways to write it. A person's starts with the title's gender."""
-    woman = match.rlike(rf"^(?:{WOMEN})\b")
-    name = F.lower(F.regexp_replace(match, rf"^(?:{WOMEN}|{MEN})\.? ", ""))
-    return (F.when(kind.isin("email", "ip"), F.lower(match))
-            .when(kind == "person", F.concat(F.when(woman, "woman ").otherwise("man "), name))
-            .otherwise(F.regexp_replace(match, r"[^\d+]", "")))
+def _identities(match: Column, kind: Column) -> Column:
+    """(identity, form) of the entities in a match. An identity has no format: it is equal for all ways to write an entity.
+
+    The form says whether a part of a name is a given name, and of which gender.
+    """
+    parts = F.regexp_extract_all(match, F.lit(PART), F.lit(0))
+    given = F.size(parts) - F.size(F.regexp_extract_all(F.substring_index(match, " ", -1), F.lit(PART), F.lit(0)))
+    gender = F.when(match.rlike(rf"^(?:{WOMEN})(?!\p{{L}})"), "given, woman").otherwise("given, man")
+    names = F.transform(parts, lambda part, i: F.struct(F.lower(part).alias("identity"), F.when(i < given, gender).otherwise("surname").alias("form")))
+    other = F.when(kind.isin("email", "ip"), F.lower(match)).otherwise(F.regexp_replace(match, r"[^\d+]", ""))
+    return F.when(kind == "person", names).otherwise(F.array(F.struct(other.alias("identity"), F.lit("").alias("form"))))
 
 
 def _nibble(digest: Column, at: int) -> Column:
@@ -59,18 +78,22 @@ def _nibble(digest: Column, at: int) -> Column:
 def _surname(digest: Column, script: str, turn: Column) -> Column:
     parts = F.array(*map(F.lit, SYLLABLES[script]))
     drawn = [F.get(parts, _nibble(digest, 10 + k)) for k in range(6)]
-    return F.initcap(F.concat(*drawn[:3], *(F.when(turn > k, drawn[3 + k]).otherwise("") for k in range(3))))
+    return F.concat(*drawn[:3], *(F.when(turn > k, drawn[3 + k]).otherwise("") for k in range(3)))
+
 
+def _name(identity: Column, form: Column, digest: Column, turn: Column) -> Column:
+    """A name for a part of a name; later draws make up given names too, as there are few in the lists."""
+    def given(script: str, gender: str) -> Column:
+        names = FIRST_NAMES[script, gender]
+        listed = F.lower(F.get(F.array(*map(F.lit, names)), _nibble(digest, 1) % len(names)))
+        ending = {"latin": "a", "cyrillic": "а"}[script] if gender == "woman" else ""
+        return F.when(turn < 2, listed).otherwise(F.concat(_surname(digest, script, turn), F.lit(ending)))
 
-def _name(identity: Column, digest: Column, turn: Column) -> Column:
-    def of(script: str, gender: str) -> Column:
-        names = F.array(*map(F.lit, FIRST_NAMES[script, gender]))
-        first = F.get(names, _nibble(digest, 1) % len(FIRST_NAMES[script, gender]))
-        return F.when(identity.rlike(r" .+[ -]"), F.concat(first, F.lit(" "), _surname(digest, script, turn))).otherwise(_surname(digest, script, turn))
+    def of(script: str) -> Column:
+        return (F.when(form == "given, man", given(script, "man")).when(form == "given, woman", given(script, "woman"))
+                .otherwise(_surname(digest, script, turn)))
 
-    cyrillic, woman = identity.rlike(r"\p{IsCyrillic}"), identity.startswith("woman")
-    return (F.when(cyrillic & woman, of("cyrillic", "woman")).when(cyrillic, of("cyrillic", "man"))
-            .when(woman, of("latin", "woman")).otherwise(of("latin", "man")))
+    return F.when(identity.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -87,7 +110,7 @@ def _redrawn(text: Column, digest: Column) -> Column:
         .when(c.rlike("^[a-z]$"), F.substr(p["letters"], place(i), F.lit(1))).otherwise(c)), ""))
 
 
-def _surrogate(kind: Column, identity: Column, turn: Column, key: str) -> Column:
+def _surrogate(kind: Column, identity: Column, form: Column, turn: Column, key: str) -> Column:
     """The identity of the surrogate that an entity gets in its ``turn``-th draw."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, turn.cast("string")), 256)
     domain = F.substring_index(identity, "@", -1)
@@ -99,13 +122,13 @@ def _surrogate(kind: Column, identity: Column, turn: Column, key: str) -> Column
     ip = F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *(o.cast("string") for o in octets[1:]))
     country = F.regexp_extract(identity, r"^(?:\+(?:[17]|\d\d))?", 0)
     number = F.concat(country, _redrawn(F.substr(identity, F.length(country) + 1), digest))
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", _name(identity, digest, turn)).otherwise(number))
+    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", _name(identity, form, digest, turn)).otherwise(number))
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entities`` (kind, identity) with a surrogate that no other entity of the kind has or is."""
+    """``entities`` (kind, identity, form) with a surrogate that no other entity of the kind has or is."""
     def drawn(df: DataFrame) -> DataFrame:
-        return df.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("turn"), key))
+        return df.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("form"), F.col("turn"), key))
 
     known = entities.select("kind", F.col("identity").alias("surrogate"), F.lit(True).alias("real"))
     now = staged(drawn(entities.withColumn("turn", F.lit(0))), "surrogates")
@@ -113,10 +136,10 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         first = now.groupBy("kind", "surrogate").agg(F.min(F.struct("turn", "identity")).alias("first"))
         judged = (now.join(first, ["kind", "surrogate"]).join(known, ["kind", "surrogate"], "left")
                   .withColumn("again", F.col("real").isNotNull() | (F.col("first.identity") != F.col("identity"))))
-        judged = staged(judged.select("kind", "identity", "turn", "surrogate", "again"), "surrogates")
+        judged = staged(judged.select("kind", "identity", "form", "turn", "surrogate", "again"), "surrogates")
         if judged.where("again").isEmpty():
             return judged.select("kind", "identity", "surrogate")
-        again = drawn(judged.where("again").select("kind", "identity", (F.col("turn") + 1).alias("turn")))
+        again = drawn(judged.where("again").select("kind", "identity", "form", (F.col("turn") + 1).alias("turn")))
         now = staged(judged.where("NOT again").drop("again").unionByName(again), "surrogates")
 
 
@@ -125,9 +148,24 @@ def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     nth = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i + 1), r"\D", ""))
     number = _once(F.regexp_replace(surrogate, r"\D", ""), lambda digits: F.array_join(F.transform(
         F.split(match, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(digits, nth(i), F.lit(1))).otherwise(c)), ""))
-    title = F.regexp_extract(match, rf"^(?:{WOMEN}|{MEN})\.? ", 0)
     address = F.when(match == F.upper(match), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind == "person", F.concat(title, surrogate)).when(kind.isin("email", "ip"), address).otherwise(number)
+    return F.when(kind == "person", F.initcap(surrogate)).when(kind.isin("email", "ip"), address).otherwise(number)
+
+
+def _renamed(name: Column, new: Column, key: str) -> Column:
+    """A name with its known parts replaced by ``new``, and then its initials by others; one without a known part stays."""
+    turn = int(hashlib.sha256(key.encode()).hexdigest(), 16) % 25 + 1
+    initials, others = ("".join(c for block in CAPITALS for c in block[k:] + block[:k]) for k in (0, turn))
+    parts = F.regexp_extract_all(name, F.lit(PART), F.lit(0))
+
+    def renamed(part: Column) -> Column:
+        found = F.element_at(new, F.lower(part))
+        return (F.when(part.endswith("."), F.translate(part, initials, others))
+                .when((F.length(part) > 1) & (part == F.upper(part)), F.upper(found)).otherwise(found))
+
+    pieces = F.zip_with(F.split(name, PART, -1), parts, lambda piece, part: F.concat(piece, F.coalesce(renamed(part), part, F.lit(""))))
+    known = F.exists(parts, lambda part: F.map_contains_key(new, F.lower(part)))
+    return F.when(known, F.array_join(pieces, "")).otherwise(name)
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
@@ -140,17 +178,28 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_entities")
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     found = docs.select(F.xxhash64("text").alias("_hash"), F.explode(F.array_distinct(matches)).alias("match")).withColumn("kind", _kind(F.col("match")))
-    found = staged(found.withColumn("identity", _identity(F.col("match"), F.col("kind"))), "entities")
-    surrogates = _distinct_surrogates(found.select("kind", "identity").distinct(), key)
-    replaced = (found.join(surrogates, ["kind", "identity"])
-                .select("_hash", F.struct("match", _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
-                .groupBy("_hash").agg(F.map_from_entries(F.collect_set("pair")).alias("_new")))
+    found = staged(found.select("*", F.inline(_identities(F.col("match"), F.col("kind")))), "entities")
+    surrogates = _distinct_surrogates(found.groupBy("kind", "identity").agg(F.min("form").alias("form")), key)
+    person = F.col("kind") == "person"
+    replaced = (found.drop("form").join(surrogates, ["kind", "identity"])
+                .select("_hash", person.alias("person"), F.struct(F.when(person, F.col("identity")).otherwise(F.col("match")).alias("match"),
+                                                                  _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
+                .groupBy("_hash").agg(F.map_from_entries(F.collect_set("pair")).alias("_new"), F.max("person").alias("_named")))
+
+    def replace(match: Column) -> Column:
+        return F.coalesce(F.element_at("_new", match), _renamed(match, F.col("_new"), key))
+
+    # Names without a title are looked for only in texts that also have one with a title.
+    names = F.regexp_extract_all("text", F.lit(ENTITY_OR_NAME), F.lit(0))
     pieces = F.zip_with(F.split("text", ENTITY, -1), matches,
                         lambda piece, match: F.concat(piece, F.coalesce(F.element_at("_new", match), F.lit(""))))
+    named = F.zip_with(F.split("text", ENTITY_OR_NAME, -1), names, lambda piece, match: F.concat(piece, F.coalesce(replace(match), F.lit(""))))
     joined = docs.join(replaced, F.xxhash64("text") == F.col("_hash"), "left")
     changed = F.col("_new").isNotNull() & F.col("text").isNotNull()
-    return (joined.withColumn("n_entities", F.when(changed, F.size(matches)).otherwise(0))
-            .withColumn("text", F.when(changed, F.array_join(pieces, "")).otherwise(F.col("text"))).drop("_hash", "_new"))
+    places = F.when(F.col("_named"), F.size(F.filter(names, lambda match: replace(match) != match))).otherwise(F.size(matches))
+    text = F.array_join(F.when(F.col("_named"), named).otherwise(pieces), "")
+    return (joined.withColumn("n_entities", F.when(changed, places).otherwise(0))
+            .withColumn("text", F.when(changed, text).otherwise(F.col("text"))).drop("_hash", "_new", "_named"))
 
 
 def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
