@@ -6,6 +6,7 @@ templates are joined by hash. Along one alignment of a document and an item,
 every value in an item's placeholder must stand for one value in the document,
 as it does when a question was given new numbers but not when texts merely look
 alike. A document that holds enough of an item's windows contains the item.
+So does one with all its words in a row, whatever their templates are.
 """
 
 from __future__ import annotations
@@ -46,8 +47,12 @@ class Templates:
         data, starts, ends, _ = self.hasher.spans(words)
         return self.hasher.hashes(data, starts, ends)
 
-    def of(self, chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every window that lies in one text and has mostly literal words: hash, text, place, value, has_value."""
+    def of(self, chunk: list[bytes], sizes: list[int] | None = None) -> list[np.ndarray]:
+        """For every window that lies in one text: hash, text, place, value, has_value, words.
+
+        Windows of templates have mostly literal words, and 0 for ``words``. Those of the words as they are have
+        their number of words: each of ``sizes``, or ``size`` and for a shorter text its length.
+        """
         data, starts, ends, firsts = self.hasher.spans(chunk)
         text = np.repeat(np.arange(len(chunk)), np.diff(firsts))
         begins = np.ones(len(starts), bool)
@@ -67,26 +72,35 @@ class Templates:
         filled = np.concatenate(([0], np.cumsum(slot > 0)))
         usable = (text[:len(found)] == text[self.size - 1:]) & (2 * (filled[self.size:] - filled[:len(found)]) < self.size)
         place = place[usable]
-        return found[place], text[place], place - firsts[text[place]], literal[place], slot[place] > 0
-
-
-def _windows(df: DataFrame, size: int, name: str, wanted=None) -> DataFrame:
-    """window, ``name`` (the first column of ``df``), place and value of the windows of its second column.
-
-    ``wanted`` is a broadcast table over the leading bits of the windows to keep.
+        parts = [(found[place], place, slot[place] > 0, np.zeros(len(place), np.int64))]
+        for size in range(1, self.size + 1) if sizes is None else sizes:
+            found = ~windows(literal, size)
+            inside = text[:len(found)] == text[size - 1:]
+            if sizes is None:
+                inside &= np.minimum(np.diff(firsts), self.size)[text[:len(found)]] == size
+            place = np.flatnonzero(inside)
+            parts.append((found[place], place, np.zeros(len(place), bool), np.full(len(place), size)))
+        found, place, has_value, words = map(np.concatenate, zip(*parts))
+        return [found, text[place], place - firsts[text[place]], literal[place], has_value, words]
+
+
+def _windows(df: DataFrame, size: int, name: str, wanted=None, sizes: list[int] | None = None) -> DataFrame:
+    """window, ``name`` (the first column of ``df``), place, value and words of the windows of its second column.
+
+    ``wanted`` is a broadcast table over the leading bits of the windows to keep; for ``sizes`` see ``Templates.of``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates(size)
         for batch in batches:
             at = 0
             for chunk in in_chunks(batch.column(1).to_pylist()):
-                found, text, place, value, has_value = templates.of(chunk)
+                found, text, place, value, has_value, words = templates.of(chunk, sizes)
                 keep = np.flatnonzero(wanted.value[found >> np.uint64(64 - FILTER_BITS)]) if wanted else slice(None)
                 yield pa.record_batch([pa.array(found[keep].view(np.int64)), batch.column(0).take(pa.array(text[keep] + at)),
-                                       pa.array(place[keep]), pa.array(value[keep].view(np.int64), mask=~has_value[keep])],
-                                      ["window", name, "place", "value"])
+                                       pa.array(place[keep]), pa.array(value[keep].view(np.int64), mask=~has_value[keep]), pa.array(words[keep])],
+                                      ["window", name, "place", "value", "words"])
                 at += len(chunk)
-    return df.mapInArrow(run, f"window long, {name} long, place long, value long")
+    return df.mapInArrow(run, f"window long, {name} long, place long, value long, words long")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, enough: int = 9, share: float = 0.8) -> DataFrame:
@@ -95,9 +109,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, enough
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. An item is found if ``enough`` of its windows of ``size`` words
     are (9 windows of 5 words are a passage of 13), or ``share`` of them if it is
-    shorter. Items without a window that is mostly literal words can't be told
-    from ordinary text and are never found; null and empty texts hold nothing.
-    Rows that repeat an id count as one text; null ids are ignored.
+    shorter, or if all its words stand in a row, which is how items without a
+    window of mostly literal words are found. ``windows`` then counts those of
+    the words as they are. An item of one or two common words is in many
+    documents. Null and empty texts hold nothing. Rows that repeat an id count as one text; null ids are ignored.
     """
     spark = docs.sparkSession
     items = staged(_windows(benchmark.select(F.col("item_id").cast("long"), "text"), size, "item_id").dropna(subset=["item_id"]), "item-windows")
@@ -105,17 +120,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, enough
     leading = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bits")).distinct().toPandas()["bits"]
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[leading.to_numpy(np.int64)] = True
-    hits = _windows(docs.select("doc_id", "text"), size, "doc_id", spark.sparkContext.broadcast(wanted)).dropna(subset=["doc_id"])
+    sizes = [r.words for r in items.where("words > 0").select("words").distinct().collect()]
+    hits = _windows(docs.select("doc_id", "text"), size, "doc_id", spark.sparkContext.broadcast(wanted), sizes).dropna(subset=["doc_id"])
 
-    both = (hits.withColumnsRenamed({"place": "doc_place", "value": "doc_value"}).join(items, "window")
-            .groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("offset"))
+    both = (hits.withColumnsRenamed({"place": "doc_place", "value": "doc_value"}).join(items, ["window", "words"])
+            .groupBy("doc_id", "item_id", "words", (F.col("doc_place") - F.col("place")).alias("offset"))
             .agg(F.collect_set("place").alias("places"),
                  F.collect_set(F.when(F.col("value").isNotNull(), F.struct("value", "doc_value"))).alias("pairs")))
     consistent = both.where("size(array_distinct(pairs.value)) = size(pairs)")
-    found = consistent.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("item_windows"))
-    return (found.join(sizes, "item_id").where(F.col("windows") >= F.least(F.lit(enough), F.ceil(F.col("item_windows") * share)))
-            .select("doc_id", "item_id", "windows", "item_windows"))
+    found = consistent.groupBy("doc_id", "item_id", "words").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"), F.max(F.size("places")).alias("in_a_row"))
+    totals = items.groupBy("item_id", "words").agg(F.count_distinct("place").alias("item_windows"))
+    whole = (F.col("words") > 0) & (F.col("in_a_row") == F.col("item_windows"))
+    similar = (F.col("words") == 0) & (F.col("windows") >= F.least(F.lit(enough), F.ceil(F.col("item_windows") * share)))
+    return (found.join(totals, ["item_id", "words"]).where(whole | similar)
+            .groupBy("doc_id", "item_id").agg(F.min(F.struct("words", "windows", "item_windows")).alias("first"))
+            .select("doc_id", "item_id", "first.windows", "first.item_windows"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

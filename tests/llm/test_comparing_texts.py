@@ -107,6 +107,14 @@ def test_clean_and_empty_texts_are_left_alone(leaks):
     assert not {doc for doc, _ in leaks} & {4, 5, 6, 8, None}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "Define entropy."), (3, "Did Anna Maria Smith meet Peter Paul Jones?")]
+    docs = [(1, "Quiz 1) What is the capital of France? 2) Define entropy. Then"), (2, "they ask: did Anna Maria Smith meet Peter Paul Jones?"),
+            (3, "What is the capital of it? Define the entropy. Did Anna Maria Smith meet Peter?")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 2), (2, 3)]
+
+
 def test_empty_tables_have_no_leaks(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
