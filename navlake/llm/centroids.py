@@ -25,7 +25,7 @@ from navlake.llm.integers import squared_distances, whole_vectors
 from navlake.llm.staging import staged
 from navlake.sources.tables import table_path
 
-RUN, SHARD = 4096, 16  # vectors and components of a block
+RUN, SHARD = 4096, 32  # vectors and components of a block
 
 
 def _narrow(values: np.ndarray, kind: str) -> bytes:

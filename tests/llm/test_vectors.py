@@ -107,6 +107,6 @@ def test_clusters_of_small_and_wide_tables(spark):
     schema = "vec_id long, vector array<double>"
     found, centroids = clustered(spark.createDataFrame([(1, None), (2, [1.0])], schema), width=3, count=4, rounds=2)
     assert found.count() == 0 and len(centroids) == 0
-    rows = [(1, [0.0] * 40), (1, [1.0] * 40), (None, [1.0] * 40)]
-    found, centroids = clustered(spark.createDataFrame(rows, schema), width=40, count=4, rounds=2)
+    rows = [(1, [0.0] * 70), (1, [1.0] * 70), (None, [1.0] * 70)]
+    found, centroids = clustered(spark.createDataFrame(rows, schema), width=70, count=4, rounds=2)
     assert len(centroids) == 3 and sorted(r.distance for r in found.collect()) == [0, 0, 0]
