@@ -17,6 +17,7 @@ from navlake.sinks.bucketed import BUCKET, read_bucketed
 from navlake.sources.fetch import fetch_targets, land_fetches, landed_payloads
 from navlake.sources.tables import read_if_stored, table_path
 from navlake.sources.tasks import task_kind, task_targets
+from navlake.versions import replace_table
 
 _PLAN = T.StructType([T.StructField("scheme_code", T.LongType()), T.StructField("crawl_historical", T.BooleanType()),
                       T.StructField("run_date", T.DateType())])
@@ -49,7 +50,7 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     """
     run_date = run_date or dt.date.today().isoformat()
     catalogue = refresh_catalog_snapshot(spark, catalogue_pages, f"{folder}/schemes")
-    catalogue.write.mode("overwrite").parquet(table_path(folder, "schemes"))
+    replace_table(catalogue, table_path(folder, "schemes"))
     stored_plan = _day_plan(spark, f"{folder}/crawl_plan", run_date)
     if stored_plan is None:
         stored_status = read_bucketed(spark, table_path(folder, "historical_data_status"), schemas.LOAD_STATUS).drop(BUCKET)

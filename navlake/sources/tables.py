@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from navlake.schemas import TABLES
+from navlake.versions import newest, read_parts
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,10 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Only the declared columns are selected, so the scan's ReadSchema is
     pruned further by whatever the caller uses; casts are no-ops when the
-    files already carry the declared types.
+    files already carry the declared types. Of a table stored in versions the newest is read.
     """
-    schema = TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
+    schema, path = TABLES[name], table_path(root, name)
+    version = newest(spark, path)
+    df = read_parts(spark, path, version) if version else spark.read.parquet(path)
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
