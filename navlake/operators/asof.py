@@ -9,7 +9,7 @@ ever gathered into one task, and no join back to the series is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.dates import date_lit
@@ -52,3 +52,22 @@ def window_endpoints(resolved: DataFrame, start, end) -> DataFrame:
     return in_range.groupBy("scheme_code").agg(
         F.min("nav_date").alias("base_date"), F.min_by("nav", "nav_date").alias("base_nav"),
         F.max("nav_date").alias("latest_date"), F.max_by("nav", "nav_date").alias("latest_nav"))
+
+
+def with_point(events: DataFrame, resolved: DataFrame, on: str, later: bool) -> DataFrame:
+    """``events`` (scheme_code, the date column ``on`` and any others) with the nav_date and nav in force for each.
+
+    With ``later`` that is the scheme's first row on or after the event's date,
+    else its last row on or before it; events without one are left out. The match is found once for every
+    distinct scheme and date, of which the calendar allows only so many per scheme. Events then
+    meet it by both, so those of one much-traded scheme are spread over its dates.
+    """
+    wanted = events.select("scheme_code", F.col(on).alias("nav_date")).distinct()
+    dates = (resolved.select("scheme_code", "nav_date", "nav", F.lit(False).alias("wanted"))
+             .unionByName(wanted.select("*", F.lit(None).cast("double").alias("nav"), F.lit(True).alias("wanted")))
+             .groupBy("scheme_code", "nav_date").agg(F.max("nav").alias("nav"), F.max("wanted").alias("wanted")))
+    order = F.col("nav_date").desc() if later else F.col("nav_date")
+    upto = Window.partitionBy("scheme_code").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    point = F.last(F.when(F.col("nav").isNotNull(), F.struct("nav_date", "nav")), ignorenulls=True).over(upto)
+    found = dates.select("scheme_code", F.col("nav_date").alias(on), "wanted", point.alias("point")).where("wanted AND point IS NOT NULL")
+    return events.join(found.drop("wanted"), ["scheme_code", on]).select(*events.columns, "point.nav_date", "point.nav")

@@ -97,7 +97,7 @@ def parse_files(payloads: DataFrame) -> DataFrame:
         "file_reason", "scheme_code",
         *[F.col("meta").getField(f).alias(f) for f in META_FIELDS],
         F.when(F.col("file_reason").isNull(), F.col("elements")).alias("elements"),
-        F.when(F.col("file_reason").isNotNull() | _unreal_name_day(), F.col("body")).alias("rejected_body"),
+        F.when(F.col("file_reason").isNotNull() | unreal_name_day(), F.col("body")).alias("rejected_body"),
     ))
 
 
@@ -106,7 +106,8 @@ def _parse_element(text: Column) -> Column:
     return F.struct(parsed["date"].alias("date"), parsed["nav"].alias("nav"), F.coalesce(text, F.lit("null")).alias("_text"))
 
 
-def _unreal_name_day() -> Column:
+def unreal_name_day() -> Column:
+    """True for a live file whose name has no real day; it is refused as a whole."""
     return (F.col("kind") == "live") & F.col("name_date").isNull()
 
 
@@ -159,7 +160,7 @@ def accepted_rows(elements: DataFrame) -> DataFrame:
 
 def file_rejects(files: DataFrame) -> DataFrame:
     """Rejects for whole files, live files without a real name day included; non-payload files are ignored."""
-    reason = F.coalesce("file_reason", F.when(_unreal_name_day(), F.lit(BAD_NAME_DATE)))
+    reason = F.coalesce("file_reason", F.when(unreal_name_day(), F.lit(BAD_NAME_DATE)))
     return files.where(reason.isNotNull() & (reason != "not_payload")).select(
         F.lit("file").alias("source"), "payload_id", "scheme_code", F.col("rejected_body").alias("raw"), reason.alias("reason"))
 
@@ -182,13 +183,22 @@ def reject_counts() -> Column:
             .otherwise(F.filter(F.array(bad_date, bad_nav), lambda r: r["elements"] > 0)))
 
 
+def _is_accepted(element: Column) -> Column:
+    return parse_nav_date(element["date"]).isNotNull() & parse_nav(element["nav"]).isNotNull()
+
+
+def accepted_count() -> Column:
+    """How many of a parsed file's elements become NAV rows."""
+    return F.coalesce(F.size(F.filter("elements", _is_accepted)), F.lit(0))
+
+
 def has_accepted_element(files: DataFrame):
     """True for a file that passed the file checks and has at least one good element.
 
     Evaluated per file with a higher-order function, so no explode or
     shuffle is needed to find loaded files.
     """
-    good = F.exists("elements", lambda e: parse_nav_date(e["date"]).isNotNull() & parse_nav(e["nav"]).isNotNull())
+    good = F.exists("elements", _is_accepted)
     return F.col("file_reason").isNull() & F.coalesce(good, F.lit(False))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +14,12 @@ from navlake.functions.dates import utc_day
 from navlake.operators import payloads as P
 from navlake.operators.partitioning import spread
 from navlake.operators.resolve import load_candidates, pick_loaded
+from navlake.plans import REPORT_DATE
+from navlake.plans.catalog import register_tables
 from navlake.session import fresh_folder
 from navlake.sinks.bucketed import BUCKET, merge_buckets, read_bucketed
 from navlake.sources.tables import read_table, table_path
+from navlake.versions import replace_table
 
 NAV_COLUMNS = ["payload_id", "scheme_code", "nav_date", "nav", "kind", "fetched_on"]
 
@@ -33,6 +37,11 @@ def stage_files(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFr
     return spark.read.schema(files.schema).parquet(folder)
 
 
+def staging_folder(tables: str, batch: str) -> str:
+    """Where a load keeps the parsed files of a batch."""
+    return f"{tables}/staging/batch={batch}"
+
+
 def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_id: str | None = None,
                   buckets: int = 64, merge_nav: bool = True) -> DataFrame:
     """Normalise one batch of landed payloads into the tables under ``tables``; return its NAV rows.
@@ -46,11 +55,11 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, tables: str, batch_i
     History loads are ordered by fetch day, then landing time, then id.
     """
     batch = batch_id or uuid.uuid4().hex[:12]
-    files = stage_files(spark, payloads, f"{tables}/staging/batch={batch}")
+    files = stage_files(spark, payloads, staging_folder(tables, batch))
     elements = P.with_fetch_day(P.explode_elements(files))
     rejects = P.file_rejects(files).unionByName(P.element_rejects(elements))
     rejects.write.mode("overwrite").parquet(f"{tables}/rejects/batch={batch}")
-    rows = P.accepted_rows(elements).select(*NAV_COLUMNS, "landed_at")
+    rows = P.accepted_rows(elements).select(*NAV_COLUMNS, "file_name", "landed_at")
     if merge_nav:
         merge_nav_rows(spark, table_path(tables, "nav_history"), rows, buckets, LANDING_ORDER)
     history = P.loaded_history_files(files)
@@ -287,6 +296,63 @@ SELECT scheme_code, nav_date, nav, kind, fetched_on FROM (
 """
 
 
+# The stored NAV table once every landed file is loaded: a scheme's newest
+# history file (fetch day, landing time, id) and all live rows apply.
+LOADED_PAYLOADS_CTE = "accepted AS (" + NORMALIZE_PAYLOADS_SQL.replace(
+    "SELECT payload_id, scheme_code, nav_date, nav, kind,",
+    "SELECT payload_id, landed_at, scheme_code, nav_date, nav, kind,") + """),
+newest AS (
+    SELECT scheme_code, arg_max(payload_id, (fetched_on, landed_at, payload_id)) AS pid
+    FROM accepted WHERE kind = 'history' GROUP BY 1
+),
+applied AS (
+    SELECT a.* FROM accepted a LEFT JOIN newest n ON n.scheme_code = a.scheme_code
+    WHERE a.kind = 'live' OR a.payload_id = n.pid
+),
+loaded AS (
+    SELECT scheme_code, nav_date, nav, kind, fetched_on FROM (
+        SELECT *, row_number() OVER (PARTITION BY scheme_code, nav_date
+                                     ORDER BY fetched_on DESC, (kind = 'history') DESC, nav DESC) rn
+        FROM applied
+    ) WHERE rn = 1
+)"""
+
+
+def load_then_rank(spark: SparkSession, root: str, out: str | None = None, database: str = "navlake_loaded",
+                   as_of=REPORT_DATE, days: int = 1825, k: int = 5) -> DataFrame:
+    """Load the landed files and the catalogue into stored tables, and rank five-year returns on them by name."""
+    tables = out or fresh_folder(spark, "loaded")
+    load_payloads(spark, read_table(spark, root, "nav_payloads"), tables)
+    replace_table(read_table(spark, root, "schemes"), table_path(tables, "schemes"))
+    register_tables(spark, tables, database)
+    return spark.sql(RANK_BY_NAME_SQL.format(database=database, days=days, k=k), args={"as_of": str(as_of or dt.date.today())})
+
+
+RANK_BY_NAME_SQL = """
+WITH ends AS (
+    SELECT scheme_code, min_by(nav, nav_date) AS base, max_by(nav, nav_date) AS latest
+    FROM {database}.resolved_nav
+    WHERE nav_date BETWEEN date_sub(CAST(:as_of AS DATE), {days}) AND CAST(:as_of AS DATE)
+    GROUP BY scheme_code
+)
+SELECT scheme_code, scheme_name, (latest - base) / nullif(base, 0) * 100 AS return_percentage
+FROM ends JOIN {database}.schemes USING (scheme_code)
+ORDER BY return_percentage DESC NULLS LAST, scheme_code LIMIT {k}
+"""
+
+LOAD_THEN_RANK_SQL = "WITH " + LOADED_PAYLOADS_CTE + """,
+win AS (
+    SELECT *, row_number() OVER (PARTITION BY scheme_code ORDER BY nav_date) AS first,
+           row_number() OVER (PARTITION BY scheme_code ORDER BY nav_date DESC) AS last
+    FROM loaded WHERE nav_date BETWEEN DATE '2026-12-31' - INTERVAL 1825 DAY AND DATE '2026-12-31'
+)
+SELECT s.scheme_code, s.scheme_name, CASE WHEN b.nav <> 0 THEN (l.nav - b.nav) / b.nav * 100 END AS return_percentage
+FROM schemes s JOIN win b ON b.scheme_code = s.scheme_code AND b.first = 1
+JOIN win l ON l.scheme_code = s.scheme_code AND l.last = 1
+ORDER BY return_percentage DESC NULLS LAST, s.scheme_code LIMIT 5
+"""
+
+
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Rejected files and elements per reason, for loader data-quality monitoring."""
     files = P.parse_files(spread(read_table(spark, root, "nav_payloads")))

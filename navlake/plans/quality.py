@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from navlake.functions.dates import date_lit, weekdays_between
 from navlake.functions.numbers import is_finite
 from navlake.functions.text import squash_spaces
+from navlake.operators import payloads as P
+from navlake.operators.partitioning import spread
 from navlake.operators.resolve import resolve_nav
 from navlake.operators.returns import scheme_categories, scheme_houses
 from navlake.plans import REPORT_DATE
+from navlake.plans.loading import NORMALIZE_PAYLOADS_SQL
 from navlake.plans.sql import HOUSES_CTE, RESOLVED_NAV_CTE
 from navlake.sources.tables import read_table
 
@@ -301,3 +304,35 @@ SELECT CAST(year(f.first) AS INTEGER) AS launch_year, c.scheme_category, count(*
 FROM (SELECT scheme_code, min(nav_date) AS first FROM resolved GROUP BY 1) f
 LEFT JOIN cats c ON c.scheme_code = f.scheme_code GROUP BY 1, 2
 """
+
+
+def audit_loaded_nav(spark: SparkSession, root: str) -> DataFrame:
+    """Per scheme, how the loaded NAV rows agree with the raw payload files: dates missing, without a source, or in conflict.
+
+    One aggregation per scheme and date holds the distinct values of both
+    sides, which are few however often a date was loaded.
+    """
+    elements = P.with_fetch_day(P.explode_elements(P.parse_files(spread(read_table(spark, root, "nav_payloads")))))
+    raw = P.accepted_rows(elements).select("scheme_code", "nav_date", F.col("nav").alias("raw"), F.lit(None).cast("double").alias("loaded"))
+    loaded = _nav(spark, root).where(is_finite("nav")).select("scheme_code", "nav_date", F.lit(None).cast("double").alias("raw"), F.col("nav").alias("loaded"))
+    # Adding zero makes a negative zero equal to a positive one.
+    dates = (raw.unionByName(loaded).groupBy("scheme_code", "nav_date")
+             .agg(*(F.collect_set(F.col(side) + F.lit(0.0)).alias(side) for side in ("raw", "loaded"))))
+    in_raw, in_loaded = F.size("raw") > 0, F.size("loaded") > 0
+    return dates.groupBy("scheme_code").agg(*(F.count_if(test).alias(name) for name, test in {
+        "raw_dates": in_raw, "loaded_dates": in_loaded, "missing_dates": in_raw & ~in_loaded, "unbacked_dates": in_loaded & ~in_raw,
+        "conflicting_dates": in_raw & in_loaded & ~F.arrays_overlap("raw", "loaded")}.items()))
+
+
+AUDIT_LOADED_NAV_SQL = f"""
+WITH sides AS (
+    SELECT DISTINCT scheme_code, nav_date, nav, 'raw' AS side FROM ({NORMALIZE_PAYLOADS_SQL})
+    UNION ALL
+    SELECT DISTINCT scheme_code, nav_date, nav, 'loaded' FROM nav_history WHERE isfinite(nav)
+),
+points AS (SELECT scheme_code, nav_date, nav, bool_or(side = 'raw') AS r, bool_or(side = 'loaded') AS l FROM sides GROUP BY 1, 2, 3),
+dates AS (SELECT scheme_code, nav_date, bool_or(r) AS r, bool_or(l) AS l, bool_or(r AND l) AS agree FROM points GROUP BY 1, 2)
+SELECT scheme_code, count(*) FILTER (r) AS raw_dates, count(*) FILTER (l) AS loaded_dates, count(*) FILTER (r AND NOT l) AS missing_dates,
+       count(*) FILTER (l AND NOT r) AS unbacked_dates, count(*) FILTER (r AND l AND NOT agree) AS conflicting_dates
+FROM dates GROUP BY 1
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from navlake.session import strip_scheme
 
 LOADS, VERSIONS, LOAD = "_loads", "_versions", "load"
+ATTEMPTS = 20  # to publish a change while others publish theirs
 
 
 class VersionConflict(RuntimeError):
@@ -105,6 +106,19 @@ def replace_table(df: DataFrame, path: str) -> None:
     publish(spark, path, before, {"": load})
 
 
+def add_part(df: DataFrame, path: str, key: str) -> None:
+    """Add ``df`` to the table at ``path`` as its part ``key``, in place of an earlier part of that name."""
+    spark, load = df.sparkSession, new_load()
+    df.write.parquet(f"{path}/{LOADS}/{load}")
+    for attempt in range(ATTEMPTS):
+        before = newest(spark, path)
+        try:
+            return publish(spark, path, before, (before["parts"] if before else {}) | {key: load})
+        except VersionConflict:
+            if attempt == ATTEMPTS - 1:
+                raise
+
+
 def unused_loads(spark: SparkSession, path: str) -> list[str]:
     """Folders that the newest version doesn't use: of earlier versions, of stopped writers and of writers still at work."""
     version = newest(spark, path)

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ["schemes", "scheme_metadata", "historical_data_status", "nav_history",
-               "crawl_tasks", "fetch_attempts", "nav_payloads", "metadata_loads"]
+               "crawl_tasks", "fetch_attempts", "nav_payloads", "metadata_loads", "orders"]
 
 
 def duck_views(root: str) -> duckdb.DuckDBPyConnection:
