@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,12 @@ from pyspark.sql import types as T
 from navlake import schemas
 from navlake.functions.dates import date_lit
 from navlake.plans.catalog import refresh_catalog_snapshot
-from navlake.plans.crawl import pending_groups, plan_tasks, write_plan
+from navlake.plans.crawl import pending_groups, pending_targets, plan_tasks, write_plan
 from navlake.plans.loading import load_payloads, read_nav_table
+from navlake.plans.reservations import reserve, settle
 from navlake.sinks.bucketed import BUCKET, read_bucketed
-from navlake.sources.fetch import fetch_targets, land_fetches, landed_payloads
+from navlake.sources.fetch import land_fetches, landed_payloads
 from navlake.sources.tables import read_if_stored, table_path
-from navlake.sources.tasks import task_kind, task_targets
 from navlake.versions import replace_table
 
 _PLAN = T.StructType([T.StructField("scheme_code", T.LongType()), T.StructField("crawl_historical", T.BooleanType()),
@@ -31,22 +33,24 @@ def plan_to_tasks(plan: DataFrame, run_date) -> DataFrame:
         F.col("scheme_code"), F.col("crawl_historical"), day.alias("run_date"), F.lit(True).alias("valid"))
 
 
-def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataFrame, transport,
-              folder: str, run_date=None, concurrency: int = 8, threads: int = 4,
-              buckets: int = 64) -> DataFrame:
+def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataFrame,
+              fetch: Callable[[DataFrame], DataFrame], folder: str, run_date=None, buckets: int = 64,
+              lease_seconds: int = 3600) -> DataFrame:
     """Run one refresh into ``folder`` and return the stored NAV table afterwards.
 
     1. Replace the catalogue snapshot from the response pages (kept on failure).
     2. Plan: a backfill for schemes never loaded, a latest value for the rest
        (once per run date; a re-run resumes the stored plan).
-    3. Store the plan as the run date's tasks; drop tasks already fetched today.
-    4. Fetch in parallel and persist every attempt and landed body once.
+    3. Store the plan as the run date's tasks; drop tasks already fetched today,
+       and reserve the others, so that another cycle at the same time doesn't fetch them too.
+    4. ``fetch`` them (``fetch_targets`` with a transport, for example) and persist every attempt and body once.
     5. Normalise the landed batch (rejects, metadata, status) and merge its
        rows into the bucketed NAV table, rewriting only touched buckets.
 
     The tables are named as the analysis jobs expect, so ``folder`` can be the
     ``root`` of any of them. A second run of the same day resumes that day's stored plan, finds its
-    earlier successes and fetches only what is still pending.
+    earlier successes and fetches only what is still pending. ``lease_seconds`` should exceed the time a fetch
+    takes; the work of a cycle that broke off while fetching is free again after it.
     """
     run_date = run_date or dt.date.today().isoformat()
     catalogue = refresh_catalog_snapshot(spark, catalogue_pages, f"{folder}/schemes")
@@ -59,12 +63,10 @@ def run_cycle(spark: SparkSession, catalogue_pages: DataFrame, status_log: DataF
     tasks = plan_to_tasks(stored_plan.select("scheme_code", "crawl_historical"), run_date)
     attempts = _attempts(spark, folder).select(F.xxhash64("task_id", "attempted_at").alias("attempt_id"),
                               "task_id", "attempted_at", "http_status", "error")
-    pending = pending_groups(tasks, attempts).select("run_date", "scheme_code", "kind")
-    todo = (tasks.withColumn("kind", task_kind())
-            .join(pending, ["run_date", "scheme_code", "kind"], "left_semi"))
-    targets = task_targets(todo, run_date)
-    results = fetch_targets(targets, transport, concurrency, threads, fetched_on=run_date)
-    land_fetches(results, f"{folder}/fetch")
+    run, leases = uuid.uuid4().hex[:12], f"{folder}/reservations"
+    mine = reserve(spark, leases, pending_groups(tasks, attempts), run, dt.datetime.now(dt.timezone.utc), seconds=lease_seconds)
+    fetched, _ = land_fetches(fetch(pending_targets(tasks, mine, run_date)), f"{folder}/fetch", run)
+    settle(spark, leases, run, fetched.where("http_status = 200").select(date_lit(run_date).alias("run_date"), "scheme_code", "kind"))
     load_landed(spark, folder, buckets)
     return read_nav_table(spark, table_path(folder, "nav_history"))
 

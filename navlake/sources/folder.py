@@ -100,7 +100,7 @@ def move_files(files: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 source, target = posixpath.join(base, row["path"]), opened(row["target"])[1]
                 now, there = system.get_file_info([source, target])
-                same = now.type == fs.FileType.File and (now.size, now.mtime_ns // 1000) == (row["size"], row["modified"])
+                same = now.type == fs.FileType.File and (now.size, now.mtime_ns // 1_000_000) == (row["size"], row["modified"] // 1000)
                 if same and there.type == fs.FileType.NotFound:
                     system.create_dir(posixpath.dirname(target), recursive=True)
                     system.move(source, target)
