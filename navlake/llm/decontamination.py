@@ -5,8 +5,8 @@ placeholders, other words into lower case without punctuation. Windows of
 templates are joined by hash. Along one alignment of a document and an item,
 every value in an item's placeholder must stand for one value in the document,
 as it does when a question was given new numbers but not when texts merely look
-alike. A document that holds enough of an item's windows contains the item.
-So does one with all its words in a row, whatever their templates are.
+alike; windows over conflicting values don't count. A document that holds enough of an item's windows contains the item.
+So does one that repeats a long passage of it, or all of a short item, word for word.
 """
 
 from __future__ import annotations
@@ -109,9 +109,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, enough
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. An item is found if ``enough`` of its windows of ``size`` words
     are (9 windows of 5 words are a passage of 13), or ``share`` of them if it is
-    shorter, or if all its words stand in a row, which is how items without a
-    window of mostly literal words are found. ``windows`` then counts those of
-    the words as they are. An item of one or two common words is in many
+    shorter; or if ``enough`` windows of its words as they are, or all of a shorter item's, stand in
+    their order, whatever their templates say. ``windows`` then counts those. An item of one or two common words is in many
     documents. Null and empty texts hold nothing. Rows that repeat an id count as one text; null ids are ignored.
     """
     spark = docs.sparkSession
@@ -125,15 +124,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, enough
 
     both = (hits.withColumnsRenamed({"place": "doc_place", "value": "doc_value"}).join(items, ["window", "words"])
             .groupBy("doc_id", "item_id", "words", (F.col("doc_place") - F.col("place")).alias("offset"))
-            .agg(F.collect_set("place").alias("places"),
-                 F.collect_set(F.when(F.col("value").isNotNull(), F.struct("value", "doc_value"))).alias("pairs")))
-    consistent = both.where("size(array_distinct(pairs.value)) = size(pairs)")
-    found = consistent.groupBy("doc_id", "item_id", "words").agg(
+            .agg(F.collect_set(F.struct("place", "value", "doc_value")).alias("met")))
+    values = F.array_distinct(F.transform(F.filter("met", lambda w: w["value"].isNotNull()), lambda w: F.struct(w["value"], w["doc_value"])))
+    once = both.withColumn("values", F.transform(values, lambda v: v["value"]))
+    conflicts = F.filter(F.array_distinct("values"), lambda v: F.size(F.filter("values", lambda w: w == v)) > 1)
+    # A window that starts with a placeholder has its value; all windows over that place fall with it.
+    broken = F.transform(F.filter("met", lambda w: F.array_contains("conflicts", w["value"])), lambda w: w["place"])
+    kept = F.filter(F.array_distinct(F.transform("met", lambda w: w["place"])),
+                    lambda place: ~F.exists("broken", lambda other: (other >= place) & (other < place + size)))
+    aligned = once.withColumn("conflicts", conflicts).withColumn("broken", broken).withColumn("places", kept)
+    found = aligned.groupBy("doc_id", "item_id", "words").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"), F.max(F.size("places")).alias("in_a_row"))
     totals = items.groupBy("item_id", "words").agg(F.count_distinct("place").alias("item_windows"))
-    whole = (F.col("words") > 0) & (F.col("in_a_row") == F.col("item_windows"))
+    verbatim = (F.col("words") > 0) & (F.col("in_a_row") >= F.least(F.lit(enough), F.col("item_windows")))
     similar = (F.col("words") == 0) & (F.col("windows") >= F.least(F.lit(enough), F.ceil(F.col("item_windows") * share)))
-    return (found.join(totals, ["item_id", "words"]).where(whole | similar)
+    return (found.join(totals, ["item_id", "words"]).where(verbatim | similar)
             .groupBy("doc_id", "item_id").agg(F.min(F.struct("words", "windows", "item_windows")).alias("first"))
             .select("doc_id", "item_id", "first.windows", "first.item_windows"))
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.llm.staging import Shared
 from navlake.sources.tables import table_path
 
 FEATURES = 1 << 16
@@ -152,7 +153,8 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
     """Learn from ``labelled`` (doc_id, text, lang); None without a labelled text that has letters.
 
     About ``per_language`` documents of each language, chosen by a hash of their
-    id, fit the weights; a fifth of them fit the temperature. Each sends at most
+    id and text, fit the weights; a fifth of them fit the temperature. Copies count once, so rows
+    without an id can't enlarge the sample. Each sends at most
     one number per feature to the driver. Rows without text or language are ignored.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -166,8 +168,8 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
 
     languages = sorted(counts)
     wanted = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53) < F.element_at(wanted, F.col("lang"))
-    sample = (labelled.where(drawn).select("lang", "text")
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53) < F.element_at(wanted, F.col("lang"))
+    sample = (labelled.where(drawn).select("lang", "text").distinct()
               .mapInArrow(_term_frequencies, "lang string, features array<int>, shares array<float>").toPandas())
     labels = sample["lang"].map(languages.index).to_numpy()
     rows = [(np.asarray(f), np.asarray(s) * idf[f]) for f, s in zip(sample["features"], sample["shares"])]
@@ -187,7 +189,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

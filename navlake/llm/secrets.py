@@ -6,6 +6,8 @@ zstandard compresses each with a dictionary of common identifiers and the text
 around it, less other copies of the string. A string that costs nearly all its
 bytes even so is new information, as a secret is, and is reported as ``novel``.
 Nearly all is what a random string of the same length and alphabet costs.
+Compression finds no short repeats, so a string without digits must also be
+made of letter sequences that common words and the text around it seldom hold.
 """
 
 from __future__ import annotations
@@ -47,6 +49,19 @@ production connection database localhost 127.0.0.1 https://www.example.com http:
 0123456789 0123456789abcdef ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz changeme your_token_here
 your-api-key-here xxxxxxxxxxxxxxxxxxxxxxxx 00000000000000000000000000000000 1234567890 2024-01-01T00:00:00Z
 """.encode()
+# Frequent words and endings of several languages, whose letter triples make up most other words.
+COMMON_WORDS = """
+the and that have with this from they would there their what about which when make like time just know people into year
+good some could them other than then look only come over think also back after work first well even want because these
+give most information international application authentication administration environment development configuration
+electric photographic biological chemical counter abstract service provider factory manager controller exception
+government management understanding relationship available possible responsibility through between without something
+der die und das nicht mit sich auf für ist dem ein eine als auch nach wie über einen werden aus hat dass sie wird bei
+schaft keit heit ung lich gesellschaft versicherung wissenschaft geschwindigkeit arbeit unternehmen verordnung
+les des est dans pour que qui une sur pas plus par avec tout faire son mettre ment tion eux elle ient aient amment
+los las una por con para como pero más este sus entre ción dad mente iendo ados aciones miento
+""".lower()
+LEAST_FAMILIAR = 0.3
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -99,6 +114,14 @@ def is_novel(text: str, start: int, end: int, least: float = 0.8) -> bool:
     return cost >= 0.95 * _random_cost(alphabet, length)
 
 
+def is_wordlike(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] shares enough letter triples with common words, or runs of four with the text around it."""
+    string, around = text[start:end].lower(), _around(text, start, end).lower()
+    places = [k for k in range(len(string) - 2) if string[k:k + 3].isalpha()]
+    known = sum(string[k:k + 3] in COMMON_WORDS or (k + 4 <= len(string) and string[k:k + 4] in around) for k in places)
+    return known > 0 and known >= LEAST_FAMILIAR * len(places)
+
+
 def novel_spans(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings of letters and digits that nothing around explains, within NEARBY characters after a sensitive word or another secret.
 
@@ -122,7 +145,7 @@ def novel_spans(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int,
             continue
         if earlier and reach[earlier - 1] > start:
             last = end
-        elif re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0]) and is_novel(text, start, end):
+        elif is_novel(text, start, end) and (re.search(r"\d", m[0]) or not is_wordlike(text, start, end)):
             spans.append((start, 3, end))
             last = end
             if rest := LAST_LINE.match(others, end):

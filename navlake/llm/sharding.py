@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlake.llm.staging import staged
+from navlake.llm.staging import packed, staged, unpacked
 from navlake.llm.words import GOLDEN, mix
 from navlake.sources.tables import table_path
 
@@ -78,18 +78,19 @@ def sharded(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
 
     Every row has a place, rows with null or repeated ids and repeated rows
     included; which of two identical rows comes first makes no difference.
-    An empty table stays empty. Columns named shard or slot are replaced.
+    An empty table stays empty. Columns named shard or slot are replaced; all others stay.
     """
-    rows = numbered(rows.drop("shard", "slot", "row_number"))
+    rows = rows.drop("shard", "slot")
+    columns, rows = rows.columns, numbered(packed(rows, "doc_id"))
     count = rows.count()
 
     @F.pandas_udf("long")
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(Permutation(count, seed).place(number.to_numpy()))
 
-    return (rows.withColumn("_place", place("row_number"))
-            .withColumn("shard", F.expr(f"CAST(_place % {shards} AS INT)"))
-            .withColumn("slot", F.expr(f"_place div {shards}")).drop("_place", "row_number"))
+    placed = (rows.withColumn("_place", place("row_number"))
+              .withColumn("shard", F.expr(f"CAST(_place % {shards} AS INT)")).withColumn("slot", F.expr(f"_place div {shards}")))
+    return unpacked(placed, columns, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

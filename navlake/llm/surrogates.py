@@ -1,11 +1,13 @@
 """Replace personal data in texts by surrogates of the same kind.
 
-E-mail and IP addresses, phone numbers, card numbers and names after a title
-are replaced. A surrogate follows from a secret key and the entity, so one
+E-mail and IP addresses, phone, card and social security numbers, bank accounts (IBAN)
+and names after a title or an introduction ("my name is") are replaced. Street
+addresses, dates of birth and names in other places aren't detected. A surrogate follows from a secret key and the entity, so one
 entity has the same surrogate everywhere. It keeps the entity's format: digits
 stay digits in their places, phone numbers keep their country, addresses their
 top-level domain, names their title's gender and their script. Surrogates that
-meet each other, or an entity that occurs in the texts, are drawn again until all differ.
+meet each other, or an entity that occurs in the texts, are drawn again until all differ;
+where few surrogates of a form exist, later draws are longer, so there are always enough.
 
 Every part of a name is an entity of its own, so that a full name and a surname
 alone still belong together. A text that names a person with a title has the
@@ -27,8 +29,12 @@ from navlake.sources.tables import table_path
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
+IP6 = r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 CARD = r"(?<![\d+])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|3(?:0[0-5]|[68]\d)\d[ -]?\d{6}[ -]?\d{4})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
+# With dots, with an area code that starts with 0, and social security numbers.
+NUMBER = r"(?<![\d.-])(?:\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /-]\d{6,8}|\d{3}-\d{2}-\d{4})(?![\d-]|\.\d)"
 MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
 RANKS = "Dr|Prof"
 TITLE = rf"(?:{WOMEN}|{MEN})\.? (?:(?:{RANKS})\.? )*+"
@@ -37,8 +43,9 @@ PARTICLES = r"(?:(?:von|vom|van|zu|zur|zum|und|der|den|ter|ten|de|del|della|di|d
 PART = (rf"(?<!\p{{L}})(?!(?:{WOMEN}|{MEN}|{RANKS})(?!\p{{L}}))"
         r"(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)")
 NAME = rf"{PART}(?:(?:[ -]{PARTICLES}|(?<=\.)){PART})*+"
-PERSON = rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME}"
-ENTITY = "|".join((EMAIL, IP, CARD, PHONE, PERSON))
+INTRODUCTION = r"(?<=(?<!\p{L})(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo) )"
+PERSON = rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME}|{INTRODUCTION}{NAME}"
+ENTITY = "|".join((EMAIL, IP6, IP, ACCOUNT, CARD, PHONE, NUMBER, PERSON))
 ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
 CAPITALS = [[c for c in map(chr, range(*block)) if c.isupper()] for block in ((65, 91), (0xC0, 0x250), (0x370, 0x400), (0x400, 0x530))]
 
@@ -54,7 +61,8 @@ LETTERS = "bcdfghjklmnprstv"
 
 
 def _kind(match: Column) -> Column:
-    return (F.when(F.contains(match, F.lit("@")), "email").when(match.rlike(r"^\p{L}"), "person")
+    return (F.when(F.contains(match, F.lit("@")), "email").when(match.rlike(rf"^(?:{IP6})$"), "ip6")
+            .when(match.rlike(rf"^(?:{ACCOUNT})$"), "account").when(match.rlike(r"^\p{L}"), "person")
             .when(match.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "ip").when(match.rlike(rf"^(?:{CARD})$"), "card").otherwise("phone"))
 
 
@@ -67,7 +75,7 @@ def _identities(match: Column, kind: Column) -> Column:
     given = F.size(parts) - F.size(F.regexp_extract_all(F.substring_index(match, " ", -1), F.lit(PART), F.lit(0)))
     gender = F.when(match.rlike(rf"^(?:{WOMEN})(?!\p{{L}})"), "given, woman").otherwise("given, man")
     names = F.transform(parts, lambda part, i: F.struct(F.lower(part).alias("identity"), F.when(i < given, gender).otherwise("surname").alias("form")))
-    other = F.when(kind.isin("email", "ip"), F.lower(match)).otherwise(F.regexp_replace(match, r"[^\d+]", ""))
+    other = F.when(kind.isin("email", "ip", "ip6"), F.lower(match)).when(kind == "account", F.replace(match, F.lit(" "), F.lit(""))).otherwise(F.regexp_replace(match, r"[^\d+]", ""))
     return F.when(kind == "person", names).otherwise(F.array(F.struct(other.alias("identity"), F.lit("").alias("form"))))
 
 
@@ -77,8 +85,8 @@ def _nibble(digest: Column, at: int) -> Column:
 
 def _surname(digest: Column, script: str, turn: Column) -> Column:
     parts = F.array(*map(F.lit, SYLLABLES[script]))
-    drawn = [F.get(parts, _nibble(digest, 10 + k)) for k in range(6)]
-    return F.concat(*drawn[:3], *(F.when(turn > k, drawn[3 + k]).otherwise("") for k in range(3)))
+    drawn = [F.get(parts, _nibble(digest, 10 + k)) for k in range(12)]
+    return F.concat(*drawn[:3], *(F.when(turn > k, drawn[3 + k]).otherwise("") for k in range(9)))
 
 
 def _name(identity: Column, form: Column, digest: Column, turn: Column) -> Column:
@@ -119,10 +127,14 @@ def _surrogate(kind: Column, identity: Column, form: Column, turn: Column, key:
     email = F.concat(_redrawn(F.substring_index(identity, "@", 1), digest), longer, F.lit("@"),
                      _redrawn(host, F.sha2(F.concat_ws("\n", F.lit(key), host), 256)), F.lit("."), top)
     octets = [F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") for k in range(4)]
-    ip = F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *(o.cast("string") for o in octets[1:]))
+    ip6 = F.concat_ws(":", *(F.substring(digest, 1 + 4 * k, 4) for k in range(8)))
+    ip = F.when(turn > 4, ip6).otherwise(F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *(o.cast("string") for o in octets[1:])))
     country = F.regexp_extract(identity, r"^(?:\+(?:[17]|\d\d))?", 0)
-    number = F.concat(country, _redrawn(F.substr(identity, F.length(country) + 1), digest))
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", _name(identity, form, digest, turn)).otherwise(number))
+    # The third draw has one more digit, the fourth two more and so on.
+    more = F.substr(F.translate(F.sha2(digest, 256), "abcdef", "246813"), F.lit(1), F.greatest(turn - 1, F.lit(0)))
+    number = F.concat(country, _redrawn(F.substr(identity, F.length(country) + 1), digest), more)
+    account = F.concat(F.substring(identity, 1, 2), F.upper(_redrawn(F.lower(F.substr(identity, F.lit(3))), digest)), more)
+    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "account", account).when(kind == "person", _name(identity, form, digest, turn)).otherwise(number))
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -145,11 +157,17 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the format of ``match``."""
-    nth = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i + 1), r"\D", ""))
-    number = _once(F.regexp_replace(surrogate, r"\D", ""), lambda digits: F.array_join(F.transform(
-        F.split(match, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), F.substr(digits, nth(i), F.lit(1))).otherwise(c)), ""))
+    def in_places(pattern: str) -> Column:
+        """The surrogate's characters in the places of ``match`` that hold such characters; those beyond follow."""
+        kept = F.regexp_replace(surrogate, f"[^{pattern}]", "")
+        nth = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i + 1), f"[^{pattern}]", ""))
+        rest = F.length(F.regexp_replace(match, f"[^{pattern}]", "")) + 1
+        return _once(kept, lambda value: F.concat(F.array_join(F.transform(
+            F.split(match, ""), lambda c, i: F.when(c.rlike(f"^[{pattern}]$"), F.substr(value, nth(i), F.lit(1))).otherwise(c)), ""), F.substr(value, rest)))
+
     address = F.when(match == F.upper(match), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind == "person", F.initcap(surrogate)).when(kind.isin("email", "ip"), address).otherwise(number)
+    return (F.when(kind == "person", F.initcap(surrogate)).when(kind.isin("email", "ip", "ip6"), address)
+            .when(kind == "account", in_places("A-Z0-9")).otherwise(in_places("0-9")))
 
 
 def _renamed(name: Column, new: Column, key: str) -> Column:
@@ -202,7 +220,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
             .withColumn("text", F.when(changed, text).otherwise(F.col("text"))).drop("_hash", "_new", "_named"))
 
 
-def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
+SAMPLE_KEY = "sample key, known to everybody"
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    Pass a secret key before publishing the result: who knows the key can test guesses against it.
+    """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     return with_surrogates(docs, key).select("doc_id", "n_entities", "text")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from navlake.llm.staging import staged
+from navlake.llm.staging import Shared, staged
 from navlake.session import fresh_folder
 from navlake.sources.tables import table_path
 
@@ -178,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     A task that runs again writes a new file, and only files in the list count.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(f.read()))
+        encoder = Shared(docs.sparkSession, TextEncoder(f.read()))
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

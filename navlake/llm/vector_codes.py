@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.llm.integers import squared_distances, whole_vectors
-from navlake.llm.staging import staged
+from navlake.llm.staging import Shared, staged
 from navlake.sources.tables import table_path
 
 
@@ -67,7 +67,7 @@ def first_codebooks(vectors: DataFrame, parts: int, entries: int, steps: int) ->
 
 def improved(books: Codebooks, vectors: DataFrame) -> Codebooks:
     """Codebooks with every used entry moved to the mean, rounded down, of the parts nearest to it."""
-    shared = vectors.sparkSession.sparkContext.broadcast(books)
+    shared = Shared(vectors.sparkSession, books)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         books = shared.value
@@ -115,7 +115,7 @@ def encoded(vectors: DataFrame, books: Codebooks | None) -> DataFrame:
     schema = vectors.drop("vector").withColumns({"code": F.lit(b""), "error": F.lit(0).cast("long")}).schema
     if books is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    shared = vectors.sparkSession.sparkContext.broadcast(books)
+    shared = Shared(vectors.sparkSession, books)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

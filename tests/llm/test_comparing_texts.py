@@ -99,8 +99,15 @@ def test_items_are_found_as_they_are_and_with_new_values(leaks):
     assert {(1, 10), (2, 10)} <= leaks
 
 
-def test_values_must_change_consistently(leaks):
-    assert (3, 10) not in leaks
+def test_one_changed_value_does_not_hide_a_long_passage(leaks):
+    assert (3, 10) in leaks
+
+
+def test_values_must_change_consistently(spark):
+    item = "Take 12 apples then 12 pears then 12 plums from the old tree"
+    docs = [(1, item.replace("12", "7")), (2, item.replace("12", "5", 1).replace("12", "6", 1).replace("12", "8"))]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
 
 
 def test_clean_and_empty_texts_are_left_alone(leaks):

@@ -1,8 +1,11 @@
 """Sharding, mixing, archives, token files and the pipeline on small tables."""
 
+import hashlib
 import importlib
 import os
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 from navlake.llm.mixing import keyed, mixed, source_targets
 from navlake.llm.sharding import Permutation, sharded
 from navlake.llm.token_files import TextEncoder, TokenFile, read_token_files, write_token_files
-from navlake.llm.warc import read_archives, write_archives
+from navlake.llm.warc import page_archives, read_archives, write_archives
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 1000, 4097])
@@ -33,6 +36,9 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     key = lambda r: (str(r.doc_id), r.shard, r.slot)
     assert sorted(map(key, got)) == sorted(map(key, sharded(df.repartition(5), 10).collect()))
     assert sharded(df.limit(0), 10).count() == 0
+    named = df.withColumnsRenamed({"text": "row_number", "slot": "_part"})
+    assert sharded(named, 10).columns == ["doc_id", "row_number", "_part", "shard", "slot"]
+    assert Counter(r.row_number for r in sharded(named, 10).collect()) == Counter(r[1] for r in rows)
 
 
 def test_targets_share_what_is_above_the_limit(spark):
@@ -68,13 +74,28 @@ def test_archives_hold_equal_payloads_once(spark, scratch):
     pages = [(3, "http://a/\r\nx", long), (1, "http://b", long), (2, None, long), (4, "http://c", "short"), (5, "http://d", "short"),
              (6, "", None), (7, "http://e", ending), (8, "http://f", ending)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    write_archives(df, f"{scratch}/warc", per_file=3)
-    got = {r.page_id: r for r in read_archives(spark, f"{scratch}/warc").collect()}
+    files = write_archives(df, f"{scratch}/warc", file_bytes=400)
+    assert files.count() > 1
+    got = {r.page_id: r for r in read_archives(files).collect()}
     assert {k: r.refers_to for k, r in got.items()} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: None, 7: None, 8: 7}
     for page_id, _, html in pages:
         assert got[page_id].payload == (None if got[page_id].refers_to else (html or "").encode())
-    write_archives(df.limit(0), f"{scratch}/none")
-    assert read_archives(spark, f"{scratch}/none").count() == 0
+    assert read_archives(write_archives(df.limit(0), f"{scratch}/none")).count() == 0
+    for row in files.collect():  # every record is a gzip member that can be read alone
+        data, members = Path(row.path.removeprefix("file:")).read_bytes(), 0
+        while data:
+            member = zlib.decompressobj(31)
+            assert member.decompress(data).startswith(b"WARC/1.1\r\n")
+            data, members = member.unused_data, members + 1
+        assert members >= 1
+
+
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, scratch):
+    one, other = "<p>one</p>" * 20, "<p>another</p>" * 30
+    pages = [(1, "a", one), (1, "b", other), (2, "c", one), (3, "d", other), (3, "d", other), (None, "e", one)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.payload_digest) for r in page_archives(spark, scratch).collect()]
+    assert Counter(found) == Counter((i, len(html), hashlib.sha256(html.encode()).hexdigest()) for i, _, html in pages)
 
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -120,3 +141,17 @@ def test_pipeline_keeps_columns_and_acts_on_its_decisions(spark, data_dir):
     assert 200 >= counts[0] > counts[1] >= counts[2] > 0 and counts[3] > counts[2]
     assert docs.select("doc_id").distinct().count() <= counts[2]
     assert pipeline.STAGES[-1][1](spark, docs, root).columns == [*columns, "shard", "slot"]
+
+
+def test_pipeline_drops_noise_and_items_without_an_id(spark, scratch):
+    pipeline, rng = importlib.import_module("corpus_pipeline"), np.random.default_rng(3)
+    item = "Which of the seven rivers that cross the old province flows north into the lake near the mill"  # made up for this test
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = {lang: [" ".join("".join(rng.choice(parts, 3)) for _ in range(40)) for _ in range(80)]
+             for lang, parts in {"a": ["ka", "lo", "mi"], "b": ["sch", "ung", "ver"], "c": ["eau", "ille", "ron"], "d": ["ost", "ynd", "wha"]}.items()}
+    rows = [(k, t, lang) for lang, ts in texts.items() for k, t in enumerate(ts)] + [(None, item, "a"), (900, "12 34", "a"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = pipeline.identify_language(spark, docs, scratch)
+    assert kept.where("lang IS NOT NULL").count() == 321 and kept.where("doc_id = 900 OR text IS NULL").count() == 0
+    clean = pipeline.remove_benchmark_items(spark, docs, scratch)
+    assert clean.count() == len(rows) - 1 and clean.columns == docs.columns
