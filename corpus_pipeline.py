@@ -19,26 +19,21 @@ from navlake.llm.language import UNDETERMINED, held_out, identify, train
 from navlake.llm.mixing import mixed
 from navlake.llm.near_duplicates import near_duplicate_groups
 from navlake.llm.sharding import sharded
-from navlake.llm.staging import staged
+from navlake.llm.staging import packed, staged, unpacked
 from navlake.sources.tables import table_path
 
 
-def _packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The ``needed`` columns, and all others in one struct, whose names can't clash with new columns."""
-    others = [c for c in docs.columns if c not in needed]
-    return docs.select(*needed, F.struct(*others, F.lit(0).alias("_")).alias("_others"))
-
-
-def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
-    inner = set(packed.schema["_others"].dataType.names)
-    return packed.select(*(F.col(f"_others.{c}") if c in inner else F.col(c) for c in columns))
+# A longer text in which no language gets this probability is in none: encoded data or noise. Labelled
+# documents of that length, also those that mix two languages, score 0.49 or more.
+LEAST_SCORE, LONGER = 0.45, 100
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that are in a language."""
     model = train(docs.where(~held_out(F.col("doc_id"))))
-    found = identify(_packed(docs, "text"), model)
-    return _unpacked(found.where(F.col("lang_pred") != UNDETERMINED) if model else found, docs.columns)
+    found = identify(packed(docs, "text"), model)
+    certain = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < LONGER))
+    return unpacked(found.where(certain) if model else found, docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,15 +43,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(table_path(root, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep documents that hold no benchmark item. Texts are told apart by their hash, as ids may be missing."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = benchmark_leaks(texts, spark.read.parquet(table_path(root, "benchmark"))).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("_leak"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take every document as often as the mix of sources does."""
-    taken = mixed(_packed(docs, "doc_id", "text", "source"))
-    return _unpacked(taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))), docs.columns)
+    taken = mixed(packed(docs, "doc_id", "text", "source"))
+    return unpacked(taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))), docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
