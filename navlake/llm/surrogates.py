@@ -29,7 +29,7 @@ from navlake.sources.tables import table_path
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
-IP6 = r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"
+IP6 = r"(?<![\w:])(?=[0-9A-Fa-f]{1,4}:)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 CARD = r"(?<![\d+])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|3(?:0[0-5]|[68]\d)\d[ -]?\d{6}[ -]?\d{4})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
@@ -43,7 +43,8 @@ PARTICLES = r"(?:(?:von|vom|van|zu|zur|zum|und|der|den|ter|ten|de|del|della|di|d
 PART = (rf"(?<!\p{{L}})(?!(?:{WOMEN}|{MEN}|{RANKS})(?!\p{{L}}))"
         r"(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)")
 NAME = rf"{PART}(?:(?:[ -]{PARTICLES}|(?<=\.)){PART})*+"
-INTRODUCTION = r"(?<=(?<!\p{L})(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo) )"
+# The capital letter is looked for first, as looking back takes longer.
+INTRODUCTION = r"(?=\p{Lu})(?<=(?<!\p{L})(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo) )"
 PERSON = rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME}|{INTRODUCTION}{NAME}"
 ENTITY = "|".join((EMAIL, IP6, IP, ACCOUNT, CARD, PHONE, NUMBER, PERSON))
 ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
