@@ -35,6 +35,8 @@ SLOTS, ROWS = 64, 4
 # deviations at 0.8 and more) are not worth an exact comparison.
 SLACK = 18
 BLOCK_SHINGLES = 1_000_000
+# Classes around one centre are dealt into parts of about this many for joins with what is known of the centre.
+PART_CLASSES = 256
 
 
 def super_minhash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -149,17 +151,23 @@ def _between_blocks(percent: int):
 def _apart(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between classes around one centre that are in different groups so far.
 
-    Around each centre, members in its own group and the others are dealt into
+    ``pairs`` says in how many parts each centre's classes lie. Around each centre, members in its
+    own group and the others are dealt into
     blocks of bounded size. Blocks of the others meet each other and those of the centre's group.
     """
-    own = groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_group"))
-    members = (pairs.join(groups.select(F.col("node").alias("class"), F.col("component").alias("group")), "class")
-               .join(own, "centre").withColumn("loose", F.col("group") != F.col("centre_group"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    # A centre is a member of all its buckets, so its own row has the largest number of parts.
+    own = (pairs.where("class = centre").join(groups, F.col("centre") == F.col("node"))
+           .select("centre", F.col("component").alias("centre_group"), every_part))
+    members = (pairs.withColumn("part", F.expr("pmod(xxhash64(class), parts)"))
+               .join(groups.select(F.col("node").alias("class"), F.col("component").alias("group")), "class")
+               .join(own, ["centre", "part"]).withColumn("loose", F.col("group") != F.col("centre_group"))
                .join(sets.select("class", F.expr("length(shingles) div 8").alias("size")), "class"))
     blocks = (members.groupBy("centre")
-              .agg(*(F.ceil(F.coalesce(F.sum(F.when(c, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES).alias(n)
+              .agg(F.max("parts").alias("parts"),
+                   *(F.ceil(F.coalesce(F.sum(F.when(c, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES).alias(n)
                      for n, c in (("loose_blocks", F.col("loose")), ("tied_blocks", ~F.col("loose")))))
-              .where("loose_blocks > 0"))
+              .where("loose_blocks > 0").select("centre", "loose_blocks", "tied_blocks", every_part))
     # A block pair is (low, high): low is always a loose block; tied blocks are numbered after the loose ones.
     meets = F.expr("""
         transform(sequence(0, loose_blocks - 1), k -> IF(loose, struct(least(k, block) AS low, greatest(k, block) AS high),
@@ -167,7 +175,7 @@ def _apart(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -
     beyond = F.expr("""
         IF(loose AND tied_blocks > 0, transform(sequence(loose_blocks, loose_blocks + tied_blocks - 1),
                                                 k -> struct(block AS low, k AS high)), array())""")
-    dealt = (members.join(blocks, "centre")
+    dealt = (members.join(blocks, ["centre", "part"])
              .withColumn("block", F.expr("IF(loose, pmod(xxhash64(class), loose_blocks), loose_blocks + pmod(xxhash64(class), tied_blocks))"))
              .withColumn("meet", F.explode(F.concat(meets, beyond)))
              .select("class", "group", "centre", "meet.low", "meet.high",
@@ -195,14 +203,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = facts.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"))
     in_bands = classes.select("class", F.explode("bands").alias("band"))
     buckets = in_bands.groupBy("band").agg(F.min("class").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    pairs = staged(in_bands.join(buckets, "band").select("class", "centre").distinct(), "pairs")
+    pairs = staged(in_bands.join(buckets, "band").groupBy("class", "centre")
+                   .agg(F.max(F.expr(f"members div {PART_CLASSES} + 1")).alias("parts")), "pairs")
 
     wanted = pairs.select("class").distinct().join(classes.select("class", F.col("least_id").alias("doc_id")), "class")
     sets = staged(texts.join(wanted, "doc_id").select("class", "text")
                   .mapInArrow(_sets(shingle_words), "class binary, shingles binary, slots binary")
                   .dropDuplicates(["class"]), "shingle-sets")
     centres = sets.select(F.col("class").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    compared = staged(pairs.join(sets.select("class", "shingles"), "class").join(centres, "centre")
+    compared = staged(pairs.drop("parts").join(sets.select("class", "shingles"), "class").join(centres, "centre")
                       .mapInArrow(_with_centre(percent), "class binary, centre binary, near boolean"), "compared")
     links = compared.where("near").select(F.col("class").alias("a"), F.col("centre").alias("b"))
     alone = pairs.select(F.col("class").alias("a"), F.col("class").alias("b"))
