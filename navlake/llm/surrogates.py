@@ -200,10 +200,11 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     found = staged(found.select("*", F.inline(_identities(F.col("match"), F.col("kind")))), "entities")
     surrogates = _distinct_surrogates(found.groupBy("kind", "identity").agg(F.min("form").alias("form")), key)
     person = F.col("kind") == "person"
-    replaced = (found.drop("form").join(surrogates, ["kind", "identity"])
-                .select("_hash", person.alias("person"), F.struct(F.when(person, F.col("identity")).otherwise(F.col("match")).alias("match"),
-                                                                  _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
-                .groupBy("_hash").agg(F.map_from_entries(F.collect_set("pair")).alias("_new"), F.max("person").alias("_named")))
+    # Written out, so that Spark can split the join below where many texts are equal.
+    replaced = staged(found.drop("form").join(surrogates, ["kind", "identity"])
+                      .select("_hash", person.alias("person"), F.struct(F.when(person, F.col("identity")).otherwise(F.col("match")).alias("match"),
+                                                                        _written(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("pair"))
+                      .groupBy("_hash").agg(F.map_from_entries(F.collect_set("pair")).alias("_new"), F.max("person").alias("_named")), "replacements")
 
     def replace(match: Column) -> Column:
         return F.coalesce(F.element_at("_new", match), _renamed(match, F.col("_new"), key))
