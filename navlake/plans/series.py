@@ -3,7 +3,7 @@ filled series, category indices, correlations and SIP returns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.dates import date_lit, lookback_cutoff
@@ -309,24 +309,41 @@ def rolling_volatility(spark: SparkSession, root: str, days: int = 365, periods:
     For a row dated d, the returns are those between consecutive resolved
     rows with both dates in [d - days, d] (previous NAV 0 skipped), as
     simple fractions; ``annualized_volatility`` is their sample standard
-    deviation times sqrt(periods), NULL with fewer than two. A range frame
-    over the return's own date keeps running sums; the one pair at the
-    frame's start whose previous date falls before the window is taken out.
+    deviation times sqrt(periods), NULL with fewer than two.
+
+    The calendar is cut into blocks as long as the window, so a window holds
+    the end of one block and the start of the next. Running sums from both
+    ends of each block give its parts, so the work doesn't grow with ``days``,
+    and nothing is subtracted that could swallow small returns.
     """
+    block = lambda date: F.floor(S.epoch_day(date) / (days + 1))
     p = S.with_previous(_resolved(spark, root))
     ret = F.when(F.col("prev_nav") != 0, F.col("nav") / F.col("prev_nav") - 1)
-    rows = p.select("scheme_code", "nav_date", F.col("prev_nav_date"), ret.alias("r"))
-    frame = (Window.partitionBy("scheme_code").orderBy(S.epoch_day()).rangeBetween(-days, 0))
-    first = F.first(F.struct("prev_nav_date", "r")).over(frame)
-    stats = rows.select(
-        "scheme_code", "nav_date", first.alias("f"),
-        F.count("r").over(frame).alias("n"), F.sum("r").over(frame).alias("s"),
-        F.sum(F.col("r") * F.col("r")).over(frame).alias("ss"))
-    drop = (F.col("f.r").isNotNull() & F.col("f.prev_nav_date").isNotNull()
-            & (F.col("f.prev_nav_date") < F.date_sub("nav_date", days)))
-    n = F.col("n") - F.when(drop, 1).otherwise(0)
-    s = F.col("s") - F.when(drop, F.col("f.r")).otherwise(0.0)
-    ss = F.col("ss") - F.when(drop, F.col("f.r") * F.col("f.r")).otherwise(0.0)
+    # A return into a block starts in an earlier one.
+    inner = block("prev_nav_date") == block("nav_date")
+    rows = p.select("scheme_code", "nav_date", block("nav_date").alias("block"), F.when(inner, ret).alias("r"),
+                    F.when(~inner, ret).alias("into"))
+
+    def sums(frame) -> Column:
+        zero = F.lit(0.0)
+        return F.struct(F.count("r").over(frame).alias("n"), F.coalesce(F.sum("r").over(frame), zero).alias("s"),
+                        F.coalesce(F.sum(F.col("r") * F.col("r")).over(frame), zero).alias("ss"))
+
+    in_block = Window.partitionBy("scheme_code", "block")
+    so_far = in_block.orderBy("nav_date").rowsBetween(Window.unboundedPreceding, 0)
+    after = in_block.orderBy(F.desc("nav_date")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("scheme_code", "nav_date", "block", F.first("into").over(so_far).alias("into"), sums(so_far).alias("so_far"),
+                       F.struct("block", sums(after).alias("after")).alias("row"))
+    # The window's first row follows the last one before the window, or is the scheme's first.
+    by_day = Window.partitionBy("scheme_code").orderBy(S.epoch_day())
+    rows = rows.withColumn("next", F.lead("row").over(by_day))
+    start = F.coalesce(F.last("next").over(by_day.rangeBetween(Window.unboundedPreceding, -days - 1)),
+                       F.first("row").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    stats = rows.select("scheme_code", "nav_date", "block", "into", "so_far", start.alias("start"))
+    earlier = F.col("start.block") < F.col("block")
+    into = F.when(earlier, F.col("into"))
+    n, s, ss = (F.col(f"so_far.{c}") + F.when(earlier, F.col(f"start.after.{c}")).otherwise(0) + F.coalesce(extra, F.lit(0))
+                for c, extra in (("n", F.when(into.isNotNull(), 1)), ("s", into), ("ss", into * into)))
     var = F.greatest((ss - s * s / n) / (n - 1), F.lit(0.0))
     return stats.select("scheme_code", "nav_date", n.cast("long").alias("returns"),
                         F.when(n >= 2, F.sqrt(var) * F.sqrt(F.lit(float(periods)))).alias("annualized_volatility"))
