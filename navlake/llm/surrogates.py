@@ -44,10 +44,13 @@ PART = (rf"(?<!\p{{L}})(?!(?:{WOMEN}|{MEN}|{RANKS})(?!\p{{L}}))"
         r"(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)")
 NAME = rf"{PART}(?:(?:[ -]{PARTICLES}|(?<=\.)){PART})*+"
 # The capital letter is looked for first, as looking back takes longer.
-INTRODUCTION = r"(?=\p{Lu})(?<=(?<!\p{L})(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo) )"
+PHRASES = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo"
+INTRODUCTION = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{PHRASES}) )"
 PERSON = rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME}|{INTRODUCTION}{NAME}"
 ENTITY = "|".join((EMAIL, IP6, IP, ACCOUNT, CARD, PHONE, NUMBER, PERSON))
 ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
+# Every entity holds one of these, which are found much faster.
+HINT = rf"@|\d\.?\d|[0-9A-Fa-f]:[0-9A-Fa-f:]|(?<!\p{{L}})(?:{WOMEN}|{MEN}|{PHRASES})\.? "
 CAPITALS = [[c for c in map(chr, range(*block)) if c.isupper()] for block in ((65, 91), (0xC0, 0x250), (0x370, 0x400), (0x400, 0x530))]
 
 FIRST_NAMES = {
@@ -196,7 +199,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.drop("n_entities")
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    found = docs.select(F.xxhash64("text").alias("_hash"), F.explode(F.array_distinct(matches)).alias("match")).withColumn("kind", _kind(F.col("match")))
+    hinted = F.col("text").rlike(HINT)
+    found = docs.where(hinted).select(F.xxhash64("text").alias("_hash"), F.explode(F.array_distinct(matches)).alias("match")).withColumn("kind", _kind(F.col("match")))
     found = staged(found.select("*", F.inline(_identities(F.col("match"), F.col("kind")))), "entities")
     surrogates = _distinct_surrogates(found.groupBy("kind", "identity").agg(F.min("form").alias("form")), key)
     person = F.col("kind") == "person"
@@ -214,12 +218,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     pieces = F.zip_with(F.split("text", ENTITY, -1), matches,
                         lambda piece, match: F.concat(piece, F.coalesce(F.element_at("_new", match), F.lit(""))))
     named = F.zip_with(F.split("text", ENTITY_OR_NAME, -1), names, lambda piece, match: F.concat(piece, F.coalesce(replace(match), F.lit(""))))
-    joined = docs.join(replaced, F.xxhash64("text") == F.col("_hash"), "left")
-    changed = F.col("_new").isNotNull() & F.col("text").isNotNull()
+    # Only texts with personal data move to their replacements.
+    personal = F.coalesce(hinted & F.col("text").rlike(ENTITY), F.lit(False))
+    joined = docs.where(personal).join(replaced, F.xxhash64("text") == F.col("_hash"), "left")
+    changed = F.col("_new").isNotNull()
     places = F.when(F.col("_named"), F.size(F.filter(names, lambda match: replace(match) != match))).otherwise(F.size(matches))
     text = F.array_join(F.when(F.col("_named"), named).otherwise(pieces), "")
-    return (joined.withColumn("n_entities", F.when(changed, places).otherwise(0))
-            .withColumn("text", F.when(changed, text).otherwise(F.col("text"))).drop("_hash", "_new", "_named"))
+    rewritten = (joined.withColumn("n_entities", F.when(changed, places).otherwise(0))
+                 .withColumn("text", F.when(changed, text).otherwise(F.col("text"))).drop("_hash", "_new", "_named"))
+    return rewritten.union(docs.where(~personal).withColumn("n_entities", F.lit(0)))
 
 
 SAMPLE_KEY = "sample key, known to everybody"
