@@ -17,16 +17,24 @@ def nav_changes(nav: DataFrame) -> DataFrame:
     value counts until the next for its date. So each loaded value changes its date on at most two days, and
     no day's table is built as a whole.
     """
-    is_history = F.col("kind") == "history"
-    loaded = (usable_nav(nav).groupBy(*KEY, "fetched_on")
-              .agg(F.max(F.when(is_history, F.col("nav"))).alias("history"), F.max(F.when(~is_history, F.col("nav"))).alias("live")))
-    loads = loaded.where("history IS NOT NULL").select("scheme_code", "fetched_on").distinct()
-    loads = loads.select("*", F.lead("fetched_on").over(Window.partitionBy("scheme_code").orderBy("fetched_on")).alias("replaced_on"))
-    replaced = (loaded.where("history IS NOT NULL").join(loads.where("replaced_on IS NOT NULL"), ["scheme_code", "fetched_on"])
-                .select(*KEY, F.col("replaced_on").alias("day"), F.lit(None).cast("double").alias("history"),
-                        F.lit(None).cast("double").alias("live"), F.lit(True).alias("cleared")))
-    days = (loaded.select(*KEY, F.col("fetched_on").alias("day"), "history", "live", F.lit(False).alias("cleared")).unionByName(replaced)
-            .groupBy(*KEY, "day").agg(F.max("history").alias("history"), F.max("live").alias("live"), F.max("cleared").alias("cleared")))
+    values = usable_nav(nav).select(*KEY, "fetched_on", "nav", (F.col("kind") == "history").alias("is_history"))
+    loads = values.where("is_history").select("scheme_code", "fetched_on", "is_history").distinct()
+    next_load = F.lead("fetched_on").over(Window.partitionBy("scheme_code").orderBy("fetched_on"))
+    loads = loads.withColumn("replaced_on", next_load).where("replaced_on IS NOT NULL")
+    # Written out, so that Spark knows their size before the join and moves the values only if there are very many loads.
+    path = fresh_folder(nav.sparkSession, "replaced-loads")
+    loads.write.parquet(path)
+    loads = nav.sparkSession.read.schema(loads.schema).parquet(path)
+
+    # All further steps are by date of a scheme, so the values move once.
+    values = values.join(loads, ["scheme_code", "fetched_on", "is_history"], "left").repartition(*KEY)
+    none = F.lit(None).cast("double")
+    loaded = F.struct(F.col("fetched_on").alias("day"), F.when(F.col("is_history"), F.col("nav")).alias("history"),
+                      F.when(~F.col("is_history"), F.col("nav")).alias("live"), F.lit(False).alias("cleared"))
+    cleared = F.struct(F.col("replaced_on").alias("day"), none.alias("history"), none.alias("live"), F.lit(True).alias("cleared"))
+    events = F.when(F.col("replaced_on").isNull(), F.array(loaded)).otherwise(F.array(loaded, cleared))
+    days = (values.select(*KEY, F.inline(events)).groupBy(*KEY, "day")
+            .agg(F.max("history").alias("history"), F.max("live").alias("live"), F.max("cleared").alias("cleared")))
 
     by_day = Window.partitionBy(*KEY).orderBy("day")
     history = F.last(F.when(F.col("history").isNotNull() | F.col("cleared"), F.struct("day", F.col("history").alias("nav"))), ignorenulls=True)

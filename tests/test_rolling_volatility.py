@@ -55,7 +55,9 @@ def test_rolling_volatility_after_a_huge_jump_and_long_gaps(spark, scratch):
             assert vol is None if n < 2 else abs(vol - np.std(rets, ddof=1) * np.sqrt(252)) <= 1e-6 * max(1.0, vol)
 
 
-def test_rolling_volatility_does_not_read_its_window_again_for_every_row(spark, data_dir):
-    plan = series.rolling_volatility(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+def test_rolling_volatility_does_not_read_its_window_again_for_every_row(spark, scratch):
+    nav = spark.sql("SELECT 1L AS scheme_code, DATE'2024-01-05' AS nav_date, 1D AS nav, 'live' AS kind, DATE'2024-01-06' AS fetched_on")
+    nav.write.parquet(f"{scratch}/nav_history.parquet")
+    plan = series.rolling_volatility(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     frames = re.findall(r"specifiedwindowframe\(([^)]*)", plan)
     assert frames and all("unboundedpreceding" in f or re.search(r"RowFrame, (-?1), \1", f) for f in frames), frames

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navlake.operators.resolve import merge_loads
-from navlake.plans.feed import nav_change_feed, read_changes
+from navlake.plans.feed import nav_change_feed, nav_changes, read_changes
 from navlake.plans.strategies import loss_risk, monthly_growth
 from navlake.sources.tables import read_table
 
@@ -42,3 +42,14 @@ def test_changes_add_up_to_the_merged_table(spark, data_dir, scratch):
     days = [r[0] for r in changes.select("changed_on").distinct().orderBy("changed_on").collect()]
     later = read_changes(spark, f"{scratch}/feed", after=days[0])
     assert later.count() == changes.where(F.col("changed_on") > days[0]).count() > 0
+
+
+def test_changes_move_the_loaded_values_once(spark):
+    nav = spark.sql("""SELECT 1L AS scheme_code, CAST(d AS date) AS nav_date, CAST(v AS double) AS nav, k AS kind, CAST(f AS date) AS fetched_on
+                       FROM VALUES ('2024-01-05', 9, 'history', '2024-01-06'), ('2024-01-05', 8, 'live', '2024-01-07'),
+                                   ('2024-01-04', 7, 'history', '2024-01-06'), ('2024-01-05', 6, 'history', '2024-01-08') t(d, v, k, f)""")
+    changes = nav_changes(nav)
+    assert [(r.changed_on.day, r.nav_date.day, r.change, r.new_nav) for r in changes.orderBy("changed_on", "nav_date").collect()] == [
+        (6, 4, "insert", 7), (6, 5, "insert", 9), (7, 5, "update", 8), (8, 4, "delete", None), (8, 5, "update", 6)]
+    plan = nav_changes(nav)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
