@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from navlake import schemas
 from navlake.operators import payloads as P
 from navlake.plans.loading import load_payloads
+from navlake.sinks.bucketed import read_bucketed
 
 # Payloads below are made up for the test, including deliberately broken ones.
 GOOD = ('{"meta":{"fund_house":"Alder","scheme_type":"Open Ended","scheme_category":"Equity",'
@@ -59,9 +61,9 @@ def test_load_writes_rows_rejects_metadata_and_status(spark, scratch):
     reasons = sorted((r.payload_id, r.reason) for r in rejects.collect())
     assert reasons == [(1, "bad_date"), (1, "bad_nav"), (1, "bad_nav"), (3, "no_data"), (4, "bad_json"),
                        (7, "bad_code"), (8, "no_meta"), (9, "bad_json"), (10, "bad_name_date")]
-    meta = spark.read.parquet(f"{scratch}/scheme_metadata.parquet").collect()
+    meta = read_bucketed(spark, f"{scratch}/scheme_metadata.parquet", schemas.SCHEME_METADATA).collect()
     assert sorted(r.scheme_code for r in meta) == [1, 5]
-    status = spark.read.parquet(f"{scratch}/historical_data_status.parquet").collect()
+    status = read_bucketed(spark, f"{scratch}/historical_data_status.parquet", schemas.LOAD_STATUS).collect()
     assert sorted((r.scheme_code, r.crawled_historical_data) for r in status) == [(1, True), (5, True)]
 
 
@@ -74,9 +76,9 @@ def test_accepted_plus_rejected_elements_equal_all_elements(spark):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     load_payloads(spark, _payloads(spark), scratch, batch_id="b1", buckets=4)
-    first = sorted(spark.read.parquet(f"{scratch}/nav_history.parquet").drop("bucket").collect())
+    first = sorted(read_bucketed(spark, f"{scratch}/nav_history.parquet", schemas.NAV_HISTORY).drop("bucket").collect())
     load_payloads(spark, _payloads(spark), scratch, batch_id="b1", buckets=4)
-    again = sorted(spark.read.parquet(f"{scratch}/nav_history.parquet").drop("bucket").collect())
+    again = sorted(read_bucketed(spark, f"{scratch}/nav_history.parquet", schemas.NAV_HISTORY).drop("bucket").collect())
     assert first == again
 
 
